@@ -93,7 +93,7 @@ class Lakehouse:
         return f"{self.database(layer)}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.lineage import chosen_delay_files, delay_lineage, load_timestamp
 from farebox.plans import stages
+from farebox.plans.delay_jobs import DELAY_SQL
 from farebox.plans.inputs import fresh_lakehouse
 from farebox.plans.lakehouse import Lakehouse
 from farebox.sources.catalog import FULL_YEARS
@@ -92,3 +93,55 @@ def gold_reports(spark: SparkSession, folder: str) -> DataFrame:
     stages.silver_stage(lake)
     stages.gold_stage(lake)
     return stages.gold_reports(lake)
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names: the row counts each load or stage reports.
+
+GTFS_SNAPSHOT_LOAD_SQL = """
+SELECT 'routes' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded FROM gtfs_routes
+UNION ALL SELECT 'trips', count(*) FROM gtfs_trips
+UNION ALL SELECT 'stops', count(*) FROM gtfs_stops
+UNION ALL SELECT 'stop_times', count(*) FROM gtfs_stop_times
+"""
+
+DELAY_YEAR_REPLACE_SQL = DELAY_SQL + """
+SELECT ch._year AS year, CAST(count(c.file_id) AS BIGINT) AS rows_loaded
+FROM chosen ch LEFT JOIN conformed c ON c.file_id = ch.file_id
+GROUP BY ch._year
+"""
+
+LOAD_COUNTS_SQL = """
+SELECT 'routes' AS table_name, CAST(NULL AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows
+FROM gtfs_routes
+UNION ALL SELECT 'trips', NULL, count(*) FROM gtfs_trips
+UNION ALL SELECT 'stops', NULL, count(*) FROM gtfs_stops
+UNION ALL SELECT 'stop_times', NULL, count(*) FROM gtfs_stop_times
+UNION ALL SELECT * FROM (""" + DELAY_SQL + """
+    SELECT 'delay', CAST(_year AS INTEGER), CAST(count(*) AS BIGINT) FROM bronze GROUP BY _year)
+"""
+
+RELOAD_ONE_YEAR_SQL = DELAY_SQL + """
+SELECT CAST(_year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows FROM bronze GROUP BY _year
+"""
+
+SILVER_STAGE_SQL = DELAY_SQL + """
+SELECT 'routes' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM gtfs_routes
+UNION ALL SELECT 'trips', count(*) FROM gtfs_trips
+UNION ALL SELECT 'stop_times', count(*) FROM gtfs_stop_times
+UNION ALL SELECT 'delay', count(*) FROM delay
+UNION ALL SELECT 'route_xref', count(*) FROM xref
+"""
+
+GOLD_STAGE_SQL = DELAY_SQL + """
+, trips AS (SELECT route_id, trip_id FROM gtfs_trips),
+spr AS (SELECT r.route_id FROM routes r JOIN trips t ON t.route_id = r.route_id
+        JOIN gtfs_stop_times st ON st.trip_id = t.trip_id GROUP BY r.route_id),
+rtc AS (SELECT 1 FROM routes r JOIN trips t ON t.route_id = r.route_id
+        GROUP BY r.route_id, r.route_short_name, r.route_long_name),
+adr AS (SELECT route FROM delay WHERE min_delay IS NOT NULL AND route IS NOT NULL GROUP BY route)
+SELECT 'avg_stops_per_route' AS table_name, CAST(1 AS BIGINT) AS rows
+UNION ALL SELECT 'route_trip_counts', (SELECT count(*) FROM rtc)
+UNION ALL SELECT 'avg_delay', 1
+UNION ALL SELECT 'avg_delay_by_route', (SELECT count(*) FROM adr)
+"""
