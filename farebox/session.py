@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -59,3 +60,36 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_folder(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by executor-side Python workers.
+
+    Jobs that run Python on executors (workbook decoding, archive expansion,
+    landing files) call this, so the package need not be installed on every
+    node: it is zipped once per session on the driver and shipped with
+    ``addPyFile``. Defaults to this package.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    folder = tempfile.mkdtemp(prefix=f"{name}-code-")
+    archive = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
