@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 
 from farebox.plans import catalog_jobs as C
 from farebox.plans import delay_jobs as D
