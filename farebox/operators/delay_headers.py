@@ -137,7 +137,10 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
     return headers.select(
         F.col("file_id").cast("bigint").alias("file_id"),
         h.alias("header"),
-        F.sort_array(F.filter(canon, lambda c: ~F.array_contains(mapped, c))).alias("missing"),
+        # array_contains gives NULL, not false, when the array holds NULLs
+        # (cells naming no column), hence the coalesce.
+        F.sort_array(F.filter(
+            canon, lambda c: ~F.coalesce(F.array_contains(mapped, c), F.lit(False)))).alias("missing"),
         F.sort_array(F.filter(
             canon, lambda c: F.size(F.filter(mapped, lambda m: m == c)) >= 2)).alias("doubled"),
         F.sort_array(F.filter(h, lambda cell: canonical_of(cell).isNull())).alias("unknown"),

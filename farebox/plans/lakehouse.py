@@ -138,7 +138,7 @@ class Lakehouse:
         """Write ``df`` in full as a new, not yet visible version of a table."""
         path = self._new_version_path(layer, table)
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         return Staged(layer, table, path, rows=rows)
 
     def stage_partitions(self, layer: str, table: str, df: DataFrame, partition_col: str,
@@ -150,7 +150,10 @@ class Lakehouse:
         """
         path = self._new_version_path(layer, table)
         df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        counts = (self.spark.read.parquet(path).groupBy(partition_col).count().collect())
+        # One row per partition value written; an all-empty write leaves no files,
+        # so the schema is given rather than inferred.
+        counts = (self.spark.read.schema(df.schema).parquet(path)
+                  .groupBy(partition_col).count().collect())
         partitions = {int(r[0]): int(r[1]) for r in counts}
         return Staged(layer, table, path, partition_col, partitions,
                       replace_partitions=sorted(set(int(v) for v in values)),
