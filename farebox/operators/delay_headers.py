@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
+from farebox.operators.joins import bounded_broadcast, collect_small
 
 # The ten canonical delay columns, in bronze column order.
 DELAY_COLUMNS = [
@@ -60,30 +60,63 @@ def canonical_of(cell: Column) -> Column:
     return F.try_element_at(_alias_map(), normalize_header(cell))
 
 
+# Above this many files, header lines are fetched by a broadcast join alone,
+# without an IN-list filter pushed to the scan.
+PUSHED_HEADER_KEYS = 10_000
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_id, header_line, header`` (cells of the lowest line)."""
-    return lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("cells", "line_no").alias("header"),
-    )
+    """One row per file: ``file_id, header_line, header`` (cells of the lowest line).
+
+    The lowest line of each file is found by a hash aggregate over
+    ``(file_id, line_no)`` alone; only those lines are then fetched, through an
+    IN-list filter that the Parquet scan can use to skip row groups, and an
+    exact broadcast join. (Aggregating ``cells`` directly would sort every
+    line.) With up to ``PUSHED_HEADER_KEYS`` files the result is a small
+    driver-local table; beyond that it stays distributed.
+    """
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("header_line"))
+    keys = collect_small(firsts, PUSHED_HEADER_KEYS)
+    if keys is None:
+        header_lines = lines.join(firsts.withColumnRenamed("header_line", "line_no"),
+                                  ["file_id", "line_no"], "left_semi")
+    else:
+        pairs = keys.collect()
+        files = sorted({r.file_id for r in pairs})
+        starts = sorted({r.header_line for r in pairs})
+        candidates = lines.where(F.col("file_id").isin(files) & F.col("line_no").isin(starts))
+        header_lines = candidates.join(
+            F.broadcast(keys.withColumnRenamed("header_line", "line_no")),
+            ["file_id", "line_no"], "left_semi")
+    # (file_id, line_no) repeats only as exact copies, so any copy will do.
+    headers = (header_lines.groupBy("file_id", "line_no").agg(F.first("cells").alias("header"))
+               .select("file_id", F.col("line_no").alias("header_line"), "header"))
+    if keys is None:
+        return headers
+    return collect_small(headers, PUSHED_HEADER_KEYS)
 
 
 def _mapped(header: Column) -> Column:
     return F.transform(header, canonical_of)
 
 
-def _rightmost_position(header: Column, column: str) -> Column:
+def _rightmost_position(mapped: Column, column: str) -> Column:
     """0-based position of the rightmost header cell naming ``column``, or NULL."""
-    from_end = F.array_position(F.reverse(_mapped(header)), F.lit(column))
-    return F.when(from_end > 0, (F.size(header) - from_end).cast("int"))
+    from_end = F.array_position(F.reverse(mapped), F.lit(column))
+    return F.when(from_end > 0, (F.size(mapped) - from_end).cast("int"))
 
 
 def header_positions(headers: DataFrame) -> DataFrame:
-    """Per file, the bound cell position of each canonical column (NULL if absent)."""
-    return headers.select(
+    """Per file, the bound cell position of each canonical column (NULL if absent).
+
+    The header is mapped to canonical names once, in its own projection, and
+    the ten positions are read off that array.
+    """
+    mapped = headers.select("file_id", "header_line", _mapped(F.col("header")).alias("mapped"))
+    return mapped.select(
         "file_id",
         "header_line",
-        *[_rightmost_position(F.col("header"), c).alias(f"pos_{c}") for c in DELAY_COLUMNS],
+        *[_rightmost_position(F.col("mapped"), c).alias(f"pos_{c}") for c in DELAY_COLUMNS],
     )
 
 
@@ -130,9 +163,9 @@ def conform_lines(lines: DataFrame, positions: DataFrame | None = None) -> DataF
 
 def header_drift_report(lines: DataFrame) -> DataFrame:
     """Per file: the raw header and which canonical columns it lacks, repeats or cannot name."""
-    headers = file_headers(lines)
+    headers = file_headers(lines).select("file_id", "header", _mapped(F.col("header")).alias("m"))
     h = F.col("header")
-    mapped = _mapped(h)
+    mapped = F.col("m")
     canon = F.array(*[F.lit(c) for c in DELAY_COLUMNS])
     return headers.select(
         F.col("file_id").cast("bigint").alias("file_id"),
@@ -143,7 +176,9 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
             canon, lambda c: ~F.coalesce(F.array_contains(mapped, c), F.lit(False)))).alias("missing"),
         F.sort_array(F.filter(
             canon, lambda c: F.size(F.filter(mapped, lambda m: m == c)) >= 2)).alias("doubled"),
-        F.sort_array(F.filter(h, lambda cell: canonical_of(cell).isNull())).alias("unknown"),
+        F.sort_array(F.filter(
+            F.arrays_zip(h.alias("cell"), mapped.alias("name")), lambda z: z["name"].isNull())
+            .getField("cell")).alias("unknown"),
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Per-file and per-year side tables hold one row per landed file or year.
 # Above this many rows they are joined by shuffle (with adaptive skew
@@ -19,6 +20,41 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFra
     join that uses it share one computation. Beyond the bound it is returned
     unhinted and the planner shuffles it like any other side.
     """
+    if df.isLocal():
+        # Rows already held by the driver: counting them runs no job.
+        return F.broadcast(df) if df.count() <= max_rows else df
     small = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
+
+
+def collect_small(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame | None:
+    """``df`` as a driver-local table if it has at most ``max_rows`` rows, else None.
+
+    For side tables with one row per file or per year: the rows are fetched
+    once, and later joins broadcast them without recomputing ``df``.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return local_table(df.sparkSession, [tuple(r) for r in rows], df.schema)
+
+
+def local_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A table of literal rows held in the plan itself (no Python workers, no job).
+
+    Meant for a bounded number of rows; Catalyst folds it to a local relation.
+    """
+    if not rows:
+        return spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def literal(value, data_type):
+        if isinstance(data_type, T.ArrayType) and value is not None:
+            return F.array(*[literal(v, data_type.elementType) for v in value]).cast(data_type)
+        return F.lit(value).cast(data_type)
+
+    structs = [F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

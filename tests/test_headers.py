@@ -25,7 +25,7 @@ def test_rightmost_header_wins_even_when_empty(spark):
 
 
 def test_missing_vehicle_and_unknown_columns(spark):
-    df = lines(spark, {1: [["﻿ Date ", "LINE", "note", None], ["2024-01-02", "7", "x", "y"]]})
+    df = lines(spark, {1: [["\ufeff Date ", "LINE", "note", None], ["2024-01-02", "7", "x", "y"]]})
     row = conform_lines(df).collect()[0]
     assert (row.report_date, row.route, row.vehicle) == ("2024-01-02", "7", None)
     positions = {(r.column_name, r.position) for r in header_map(df).collect()}
