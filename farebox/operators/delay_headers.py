@@ -66,7 +66,12 @@ PUSHED_HEADER_KEYS = 10_000
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_id, header_line, header`` (cells of the lowest line).
+    """One row per file: ``file_id, header_line, header`` (cells of the lowest line)."""
+    return _file_headers(lines)[0]
+
+
+def _file_headers(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """The headers, and whether they were collected (so their size is known to be small).
 
     The lowest line of each file is found by a hash aggregate over
     ``(file_id, line_no)`` alone; only those lines are then fetched, through an
@@ -92,8 +97,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     headers = (header_lines.groupBy("file_id", "line_no").agg(F.first("cells").alias("header"))
                .select("file_id", F.col("line_no").alias("header_line"), "header"))
     if keys is None:
-        return headers
-    return collect_small(headers, PUSHED_HEADER_KEYS)
+        return headers, False
+    return collect_small(headers, PUSHED_HEADER_KEYS), True
 
 
 def _mapped(header: Column) -> Column:
@@ -139,8 +144,11 @@ def conform_lines(lines: DataFrame, positions: DataFrame | None = None) -> DataF
     blank line (no cells) gives ten NULLs.
     """
     if positions is None:
-        positions = header_positions(file_headers(lines))
-    small = bounded_broadcast(positions)
+        headers, collected = _file_headers(lines)
+        positions = header_positions(headers)
+        small = F.broadcast(positions) if collected else bounded_broadcast(positions)
+    else:
+        small = bounded_broadcast(positions)
     # Header lines are removed before binding, by an anti join on the lines
     # side. A filter would not do: predicates of later steps (such as a strict
     # cast of report_date) may be pushed into the same filter and evaluated on
@@ -184,9 +192,10 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
 
 def ragged_delay_lines(lines: DataFrame) -> DataFrame:
     """Per file: header width and how many other lines are blank, short or long."""
-    headers = file_headers(lines).select(
+    found, collected = _file_headers(lines)
+    headers = found.select(
         "file_id", "header_line", F.size("header").cast("int").alias("header_width"))
-    small = bounded_broadcast(headers)
+    small = F.broadcast(headers) if collected else bounded_broadcast(headers)
     width = F.col("header_width")
     n = F.size("cells")
     counts = (lines.join(small, "file_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,20 +43,13 @@ def collect_small(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame |
 
 
 def local_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A table of literal rows held in the plan itself (no Python workers, no job).
+    """A table of rows carried in the plan as one JSON literal.
 
-    Meant for a bounded number of rows; Catalyst folds it to a local relation.
+    Parsed by ``from_json`` in the JVM, so no Python worker is involved and
+    building it costs one call however many rows it has. Meant for a bounded
+    number of rows (one per file or per year).
     """
-    if not rows:
-        return spark.range(0).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def literal(value, data_type):
-        if isinstance(data_type, T.ArrayType) and value is not None:
-            return F.array(*[literal(v, data_type.elementType) for v in value]).cast(data_type)
-        return F.lit(value).cast(data_type)
-
-    structs = [F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs))).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    text = json.dumps([dict(zip(names, row)) for row in rows], default=str)
+    return spark.range(1).select(
+        F.inline(F.from_json(F.lit(text), T.ArrayType(schema))).alias(*names)).select(*names)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.delay_headers import DELAY_COLUMNS, conform_lines
-from farebox.operators.joins import bounded_broadcast
+from farebox.operators.joins import bounded_broadcast, collect_small
 from farebox.sources.catalog import DELAY_PACKAGE, FULL_YEARS, ROLLING_NAME, pick_delay_resources
 
 LINEAGE_COLUMNS = ["_year", "_source_file", "_resource_last_modified", "_ingested_at"]
@@ -42,10 +42,14 @@ def load_timestamp() -> dt.datetime:
 
 
 def stamp_lineage(conformed: DataFrame, chosen: DataFrame,
-                  ingested_at: dt.datetime | None = None) -> DataFrame:
-    """Keep conformed rows of chosen files and add the lineage columns."""
+                  ingested_at: dt.datetime | None = None, chosen_is_small: bool = False) -> DataFrame:
+    """Keep conformed rows of chosen files and add the lineage columns.
+
+    ``chosen_is_small`` says the caller has already bounded ``chosen`` (and
+    hinted it); otherwise its size is checked before it is broadcast.
+    """
     ingested_at = ingested_at or load_timestamp()
-    rows = conformed.join(bounded_broadcast(chosen), "file_id")
+    rows = conformed.join(chosen if chosen_is_small else bounded_broadcast(chosen), "file_id")
     return rows.select(*DELAY_COLUMNS, "_year", "_source_file", "_resource_last_modified",
                        F.lit(ingested_at).cast("timestamp").alias("_ingested_at"))
 
@@ -55,6 +59,9 @@ def delay_lineage(lines: DataFrame, delay_files: DataFrame, packages: DataFrame,
                   package: str = DELAY_PACKAGE, rolling_name: str = ROLLING_NAME) -> DataFrame:
     """Bronze delay rows for ``years`` straight from the landed lines."""
     chosen = chosen_delay_files(packages, delay_files, years, package, rolling_name)
+    # One row per chosen file (at most a few per year): fetched once, then broadcast.
+    small = collect_small(chosen)
+    chosen = bounded_broadcast(chosen) if small is None else F.broadcast(small)
     # Only lines of chosen files are bound, so other files cost one filter.
-    kept = lines.join(bounded_broadcast(chosen.select("file_id")), "file_id", "left_semi")
-    return stamp_lineage(conform_lines(kept), chosen, ingested_at)
+    kept = lines.join(chosen.select("file_id"), "file_id", "left_semi")
+    return stamp_lineage(conform_lines(kept), chosen, ingested_at, chosen_is_small=True)

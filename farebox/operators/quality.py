@@ -26,10 +26,15 @@ def routes_without_stop_times(routes: DataFrame, trips: DataFrame,
 
 
 def orphan_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Trip rows whose route id is NULL or equals no route id."""
+    """Trip rows whose route id is NULL or equals no route id.
+
+    Rows with a NULL route id are orphans by definition and skip the join, so
+    they are not all hashed into the one partition that NULL keys share.
+    """
+    cols = ["route_id", "trip_id", "service_id", "direction_id"]
     route_ids = routes.select("route_id").where(F.col("route_id").isNotNull()).distinct()
-    return trips.join(route_ids, "route_id", "left_anti").select(
-        "route_id", "trip_id", "service_id", "direction_id")
+    keyed = trips.where(F.col("route_id").isNotNull()).join(route_ids, "route_id", "left_anti")
+    return keyed.select(*cols).unionByName(trips.where(F.col("route_id").isNull()).select(*cols))
 
 
 def orphan_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
