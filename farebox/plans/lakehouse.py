@@ -69,6 +69,9 @@ class Staged:
     partitions: dict[int, int] = field(default_factory=dict)  # value -> rows
     replace_partitions: list[int] = field(default_factory=list)
     rows: int = 0
+    bucket_column: str | None = None
+    buckets: int = 0
+    columns_sql: str = ""
 
 
 class Lakehouse:
@@ -78,10 +81,14 @@ class Lakehouse:
     several lakehouses can share one catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "",
+                 trip_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # Buckets for silver trips and stop times (by trip_id); 0 turns bucketing off.
+        self.trip_buckets = (int(spark.conf.get("spark.sql.shuffle.partitions"))
+                             if trip_buckets is None else trip_buckets)
 
     # -- names -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -141,6 +148,27 @@ class Lakehouse:
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return Staged(layer, table, path, rows=rows)
 
+    def stage_bucketed(self, layer: str, table: str, df: DataFrame, column: str,
+                       buckets: int) -> Staged:
+        """Write ``df`` bucketed (and sorted) by ``column`` as a new, not yet visible version.
+
+        Readers joining or grouping on ``column`` then find the rows already
+        partitioned by it and skip that shuffle. The bucketed writer needs a
+        catalog entry, so the version is written through a temporary external
+        table whose entry is dropped again (the files stay).
+        """
+        if buckets <= 0:
+            return self.stage(layer, table, df)
+        path = self._new_version_path(layer, table)
+        temp = f"{self.database(layer)}.{table}__staged_{uuid.uuid4().hex[:8]}"
+        (df.repartition(buckets, column).write.mode("errorifexists").format("parquet")
+         .option("path", path).bucketBy(buckets, column).sortBy(column).saveAsTable(temp))
+        self.spark.sql(f"DROP TABLE {temp}")
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        return Staged(layer, table, path, rows=rows, bucket_column=column, buckets=buckets,
+                      columns_sql=columns)
+
     def stage_partitions(self, layer: str, table: str, df: DataFrame, partition_col: str,
                          values: list[int]) -> Staged:
         """Write new contents for the partitions ``values`` of a partitioned table.
@@ -166,6 +194,11 @@ class Lakehouse:
             if s.partition_col is None:
                 if self.exists(s.layer, s.table):
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{s.path}'")
+                elif s.bucket_column:
+                    self.spark.sql(
+                        f"CREATE TABLE {name} ({s.columns_sql}) USING parquet "
+                        f"CLUSTERED BY ({s.bucket_column}) SORTED BY ({s.bucket_column}) "
+                        f"INTO {s.buckets} BUCKETS LOCATION '{s.path}'")
                 else:
                     self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{s.path}'")
             else:
@@ -181,9 +214,12 @@ class Lakehouse:
                         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
             self.spark.sql(f"REFRESH TABLE {name}")
 
-    def write(self, layer: str, table: str, df: DataFrame) -> Staged:
-        """Stage and publish one whole table."""
-        staged = self.stage(layer, table, df)
+    def write(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None) -> Staged:
+        """Stage and publish one whole table, bucketed by ``bucket_by`` if given."""
+        if bucket_by is not None:
+            staged = self.stage_bucketed(layer, table, df, bucket_by, self.trip_buckets)
+        else:
+            staged = self.stage(layer, table, df)
         self.publish(staged)
         return staged
 

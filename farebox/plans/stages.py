@@ -75,9 +75,13 @@ def silver_stage(lake: Lakehouse) -> DataFrame:
 
     counts = []
     counts.append(("routes", lake.write("silver", "routes", silver.clean_routes(b("routes"))).rows))
-    counts.append(("trips", lake.write("silver", "trips", silver.clean_trips(b("trips"))).rows))
-    counts.append(("stop_times",
-                   lake.write("silver", "stop_times", silver.clean_stop_times(b("stop_times"))).rows))
+    # Trips and stop times are bucketed by trip_id, so the gold join of the two
+    # (and anything grouped by trip) reads them already partitioned.
+    counts.append(("trips", lake.write("silver", "trips", silver.clean_trips(b("trips")),
+                                       bucket_by="trip_id").rows))
+    counts.append(("stop_times", lake.write("silver", "stop_times",
+                                            silver.clean_stop_times(b("stop_times")),
+                                            bucket_by="trip_id").rows))
     counts.append(("delay", lake.write("silver", "delay", silver.clean_delay(b("delay"))).rows))
     xref = reconcile.route_xref(lake.table("silver", "delay"), lake.table("silver", "routes"))
     counts.append(("route_xref", lake.write("silver", "route_xref", xref).rows))

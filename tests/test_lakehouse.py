@@ -127,3 +127,25 @@ def test_empty_inputs_give_one_null_row(spark, lake):
     stages.gold_stage(lake)
     assert [tuple(r) for r in lake.table("gold", "avg_stops_per_route").collect()] == [(None, 0)]
     assert [tuple(r) for r in lake.table("gold", "avg_delay").collect()] == [(None, 0)]
+
+
+def test_silver_stop_times_are_bucketed_so_gold_does_not_shuffle_them(spark, lake):
+    from farebox.operators import schedule
+
+    sources = {"routes": golden.routes(spark), "trips": golden.trips(spark),
+               "stops": golden.stops(spark), "stop_times": golden.stop_times(spark)}
+    stages.gtfs_snapshot_load(lake, sources)
+    stages.delay_year_replace(lake, bronze_rows(spark), [2019, 2024, 2025])
+    stages.silver_stage(lake)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = schedule.stops_per_route(lake.table("silver", "routes"), lake.table("silver", "trips"),
+                                      lake.table("silver", "stop_times"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert {r.route_id: r.stop_count for r in df.collect()} == {"r1": 4, "r2": 3, "r3": 0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = [line for line in plan.splitlines() if "silver.stop_times" in line][0]
+    assert "Bucketed: true" in scan
+    assert "Exchange hashpartitioning(trip_id" not in plan.split("silver.stop_times")[0].split(
+        "SortMergeJoin")[-1]
