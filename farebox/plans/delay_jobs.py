@@ -388,3 +388,32 @@ SELECT m.route_id, m.total AS total_delay_minutes, CAST(t.trip_count AS BIGINT)
        {_rounded('m.total', 't.trip_count')} AS minutes_per_trip
 FROM minutes m JOIN trips t ON t.route_id = m.route_id
 """
+
+_INT_OK = ("({v} IS NULL OR (regexp_full_match({v}, ' *[+-]?[0-9]+ *') "
+           "AND TRY_CAST(trim({v}, ' ') AS INTEGER) IS NOT NULL))")
+_DATE_OK = ("({v} IS NULL OR (regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+            "([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?)?') "
+            "AND TRY_CAST(substr({v}, 1, 10) AS DATE) IS NOT NULL))")
+
+
+def _violations_sql(table: str, column: str, source: str, value: str, ok: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {value} AS raw_value, "
+            f"CAST(count(*) AS BIGINT) AS occurrences FROM {source} "
+            f"WHERE NOT {ok.format(v=value)} GROUP BY {value}")
+
+
+SILVER_CAST_VIOLATIONS_SQL = DELAY_SQL + "\n UNION ALL ".join([
+    _violations_sql("routes", "route_type", "gtfs_routes", "route_type", _INT_OK),
+    _violations_sql("trips", "direction_id", "gtfs_trips", "nullif(direction_id, '')", _INT_OK),
+    _violations_sql("stop_times", "stop_sequence", "gtfs_stop_times", "stop_sequence", _INT_OK),
+    _violations_sql("delay", "report_date", "bronze", "report_date", _DATE_OK),
+    _violations_sql("delay", "min_delay", "bronze", "min_delay", _INT_OK),
+    _violations_sql("delay", "min_gap", "bronze", "min_gap", _INT_OK),
+    _violations_sql("delay", "vehicle", "bronze", "vehicle", _INT_OK),
+])
+
+# Bronze rows of delay_lineage without the load time, whose value is open.
+DELAY_LINEAGE_SQL = DELAY_SQL + """
+SELECT report_date, route, time, day, location, incident, min_delay, min_gap, direction, vehicle,
+       CAST(_year AS INTEGER) AS _year, _source_file, _resource_last_modified FROM bronze
+"""

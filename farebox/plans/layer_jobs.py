@@ -145,3 +145,30 @@ UNION ALL SELECT 'route_trip_counts', (SELECT count(*) FROM rtc)
 UNION ALL SELECT 'avg_delay', 1
 UNION ALL SELECT 'avg_delay_by_route', (SELECT count(*) FROM adr)
 """
+
+GOLD_REPORTS_SQL = DELAY_SQL + """
+, trips AS (SELECT route_id, trip_id FROM gtfs_trips),
+spr AS (SELECT r.route_id, count(DISTINCT st.stop_id) AS c
+        FROM routes r JOIN trips t ON t.route_id = r.route_id
+        JOIN gtfs_stop_times st ON st.trip_id = t.trip_id GROUP BY r.route_id),
+q1 AS (SELECT CAST(sum(c) AS BIGINT) AS s, count(*) AS n FROM spr),
+rtc AS (SELECT r.route_id, r.route_short_name, r.route_long_name, count(*) AS n
+        FROM routes r JOIN trips t ON t.route_id = r.route_id GROUP BY 1, 2, 3),
+q2 AS (SELECT route_short_name, n FROM rtc
+       ORDER BY n DESC, route_id, route_short_name NULLS FIRST, route_long_name NULLS FIRST LIMIT 10),
+q3 AS (SELECT CAST(sum(min_delay) AS BIGINT) AS s, count(*) AS n FROM delay WHERE min_delay IS NOT NULL),
+by_route AS (SELECT route, CAST(sum(min_delay) AS BIGINT) AS s, count(*) AS n FROM delay
+             WHERE min_delay IS NOT NULL AND route IS NOT NULL GROUP BY route),
+worst AS (SELECT route, CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0
+                                                  AS DECIMAL(20, 2)) END AS avg, n
+          FROM by_route WHERE n >= 100 ORDER BY avg DESC, route LIMIT 10)
+SELECT 'q1' AS report, CAST(NULL AS VARCHAR) AS label,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0 AS DECIMAL(20, 2)) END
+           AS value,
+       CAST(n AS BIGINT) AS records FROM q1
+UNION ALL SELECT 'q2', route_short_name, CAST(n AS DECIMAL(20, 2)), NULL FROM q2
+UNION ALL SELECT 'q3', NULL,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0 AS DECIMAL(20, 2)) END,
+       CAST(n AS BIGINT) FROM q3
+UNION ALL SELECT 'least_reliable', route, avg, CAST(n AS BIGINT) FROM worst
+"""

@@ -62,10 +62,12 @@ CASES = {
     "reload_one_year": (L.reload_one_year, L.RELOAD_ONE_YEAR_SQL),
     "silver_stage": (L.silver_stage, L.SILVER_STAGE_SQL),
     "gold_stage": (L.gold_stage, L.GOLD_STAGE_SQL),
+    "gold_reports": (L.gold_reports, L.GOLD_REPORTS_SQL),
+    "silver_cast_violations": (D.silver_cast_violations, D.SILVER_CAST_VIOLATIONS_SQL),
 }
 
 ORDERED = {"route_trip_counts", "top_scheduled_routes", "avg_delay_by_route",
-           "least_reliable_routes", "worst_delay_days", "busiest_stops"}
+           "least_reliable_routes", "worst_delay_days", "busiest_stops", "gold_reports"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -76,3 +78,11 @@ def test_matches_reference_sql(spark, name, folder):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, path), sql, path, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delay_lineage_matches_reference_apart_from_load_time(spark, folder):
+    path = data_dir(folder)
+    df = D.delay_lineage(spark, path)
+    assert df.select("_ingested_at").distinct().count() == 1
+    assert_same_rows(df.drop("_ingested_at"), D.DELAY_LINEAGE_SQL, path)
