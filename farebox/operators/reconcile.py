@@ -20,7 +20,12 @@ from farebox.operators.delays import has_delay, has_route, delay_routes
 
 def route_xref(delay: DataFrame, routes: DataFrame) -> DataFrame:
     """Each distinct delay route, left-joined to routes with that short name."""
-    d = delay_routes(delay)
+    return xref_for_routes(delay_routes(delay), routes)
+
+
+def xref_for_routes(delay_route_values: DataFrame, routes: DataFrame) -> DataFrame:
+    """The cross-reference rows of the distinct route values in ``delay_route_values``."""
+    d = delay_route_values.select("route")
     r = routes.select(F.col("route_short_name").alias("route"),
                       F.col("route_id").alias("gtfs_route_id"),
                       F.col("route_long_name").alias("gtfs_route_name"))
@@ -40,20 +45,27 @@ def route_match_rate(xref: DataFrame) -> DataFrame:
         .alias("match_rate"))
 
 
-def _route_totals(delay: DataFrame) -> DataFrame:
+def route_totals(delay: DataFrame) -> DataFrame:
+    """Per delay route: sum and count of non-NULL delays (one row per route number)."""
     return (delay.where(has_delay() & has_route()).groupBy("route")
             .agg(F.sum("min_delay").alias("s"), F.count(F.lit(1)).alias("n")))
 
 
-def delay_by_gtfs_route(delay: DataFrame, xref: DataFrame) -> DataFrame:
+def delay_by_gtfs_route(delay: DataFrame, xref: DataFrame | None = None,
+                        routes: DataFrame | None = None) -> DataFrame:
     """Delay records attached to schedule routes through matched cross-reference rows.
 
     A record matching two schedule routes counts for both, and a repeated
-    cross-reference row counts twice, as a row-level join would.
+    cross-reference row counts twice, as a row-level join would. Given
+    ``routes`` instead of ``xref``, the cross-reference is built for the routes
+    that have records only, so the delay records are read once.
     """
+    totals = route_totals(delay)
+    if xref is None:
+        xref = xref_for_routes(totals, routes)
     matched = xref.where(F.col("matched")).select(
         F.col("delay_route").alias("route"), "gtfs_route_id", "gtfs_route_name")
-    per_route = _route_totals(delay).join(matched, "route")
+    per_route = totals.join(matched, "route")
     agg = per_route.groupBy("gtfs_route_id").agg(
         F.max("gtfs_route_name").alias("gtfs_route_name"),
         F.sum("s").alias("s"), F.sum("n").alias("n"))

@@ -131,12 +131,14 @@ def unmatched_delay_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_by_gtfs_route(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.delay_by_gtfs_route(silver_delay(spark, folder), _xref(spark, folder)).select(
-        "gtfs_route_id", "gtfs_route_name", "avg_delay_minutes", "delay_records")
+    by_route = reconcile.delay_by_gtfs_route(silver_delay(spark, folder),
+                                             routes=silver_routes(spark, folder))
+    return by_route.select("gtfs_route_id", "gtfs_route_name", "avg_delay_minutes", "delay_records")
 
 
 def delay_minutes_per_trip(spark: SparkSession, folder: str) -> DataFrame:
-    by_route = reconcile.delay_by_gtfs_route(silver_delay(spark, folder), _xref(spark, folder))
+    by_route = reconcile.delay_by_gtfs_route(silver_delay(spark, folder),
+                                             routes=silver_routes(spark, folder))
     counts = schedule.route_trip_counts(silver_routes(spark, folder), silver_trips(spark, folder))
     return reconcile.delay_minutes_per_trip(by_route, counts)
 

@@ -53,9 +53,15 @@ def output_root(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def fresh_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
-    """A new, empty lakehouse with its own databases, for one job run."""
+def fresh_lakehouse(spark: SparkSession, label: str, with_bronze: bool = False) -> Lakehouse:
+    """A new lakehouse with its own databases, for one job run.
+
+    ``with_bronze`` also creates the empty bronze tables, as a bronze load does.
+    """
     root = output_root(spark, label)
     lake = Lakehouse(spark, root, prefix=f"fb{uuid.uuid4().hex[:10]}_")
-    lake.create_layers()
+    if with_bronze:
+        lake.create_layers()
+    else:
+        lake.create_databases()
     return lake

@@ -109,11 +109,15 @@ class Lakehouse:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer)))
 
     # -- layers ------------------------------------------------------------
-    def create_layers(self) -> None:
-        """Create the three databases and the empty bronze tables, if missing."""
+    def create_databases(self) -> None:
+        """Create the three layer databases, if missing."""
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
+
+    def create_layers(self) -> None:
+        """Create the three databases and the empty bronze tables, if missing."""
+        self.create_databases()
         for table in GTFS_TABLE_ORDER:
             self._create_empty("bronze", table, bronze_gtfs_schema(table))
         self._create_empty("bronze", "delay", BRONZE_DELAY_SCHEMA, partition_col="_year")

@@ -52,43 +52,43 @@ def load_bronze(lake: Lakehouse, spark: SparkSession, folder: str,
 
 
 def gtfs_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load_gtfs(fresh_lakehouse(spark, "gtfs-load"), spark, folder)
+    return load_gtfs(fresh_lakehouse(spark, "gtfs-load", with_bronze=True), spark, folder)
 
 
 def delay_year_replace(spark: SparkSession, folder: str,
                        years: Iterable[int] = FULL_YEARS) -> DataFrame:
-    return load_delay_years(fresh_lakehouse(spark, "delay-load"), spark, folder, years)
+    return load_delay_years(fresh_lakehouse(spark, "delay-load", with_bronze=True), spark, folder, years)
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lake = fresh_lakehouse(spark, "load-counts")
+    lake = fresh_lakehouse(spark, "load-counts", with_bronze=True)
     load_bronze(lake, spark, folder)
     return stages.load_counts(lake)
 
 
 def reload_one_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Full bronze load, then a reload of ``year`` alone; rows per year afterwards."""
-    lake = fresh_lakehouse(spark, "reload-year")
+    lake = fresh_lakehouse(spark, "reload-year", with_bronze=True)
     load_bronze(lake, spark, folder)
     load_delay_years(lake, spark, folder, [year])
     return lake.delay_year_counts()
 
 
 def silver_stage(spark: SparkSession, folder: str) -> DataFrame:
-    lake = fresh_lakehouse(spark, "silver-stage")
+    lake = fresh_lakehouse(spark, "silver-stage", with_bronze=True)
     load_bronze(lake, spark, folder)
     return stages.silver_stage(lake)
 
 
 def gold_stage(spark: SparkSession, folder: str) -> DataFrame:
-    lake = fresh_lakehouse(spark, "gold-stage")
+    lake = fresh_lakehouse(spark, "gold-stage", with_bronze=True)
     load_bronze(lake, spark, folder)
     stages.silver_stage(lake)
     return stages.gold_stage(lake)
 
 
 def gold_reports(spark: SparkSession, folder: str) -> DataFrame:
-    lake = fresh_lakehouse(spark, "gold-reports")
+    lake = fresh_lakehouse(spark, "gold-reports", with_bronze=True)
     load_bronze(lake, spark, folder)
     stages.silver_stage(lake)
     stages.gold_stage(lake)
