@@ -124,9 +124,15 @@ class Lakehouse:
         self._create_empty("bronze", "ingestion_log", INGESTION_LOG_SCHEMA)
 
     def reset(self) -> None:
-        """Drop all three layers from the catalog, then create empty ones."""
+        """Drop every table of the three layers from the catalog, then create empty bronze tables.
+
+        The tables are external, so dropping them removes catalog entries only;
+        their version folders stay on storage.
+        """
+        self.create_databases()
         for layer in LAYERS:
-            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")
+            for table in self.tables(layer):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.create_layers()
 
     def _create_empty(self, layer: str, table: str, schema: T.StructType,

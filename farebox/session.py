@@ -70,8 +70,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Jobs that run Python on executors (workbook decoding, archive expansion,
     landing files) call this, so the package need not be installed on every
-    node: it is zipped once per session on the driver and shipped with
-    ``addPyFile``. Defaults to this package.
+    node: it is zipped once per session into the shared checkpoint folder and
+    shipped with ``addPyFile``. Defaults to this package.
     """
     import os
     import tempfile
@@ -81,15 +81,23 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (id(spark.sparkContext), package_dir)
     if key in _SHIPPED:
         return
+    import io
+
+    from farebox.sources import storage
+
     name = os.path.basename(package_dir)
-    folder = tempfile.mkdtemp(prefix=f"{name}-code-")
-    archive = os.path.join(folder, f"{name}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for base, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    shared = checkpoint_folder(spark, required=False)
+    folder = (f"{shared.rstrip('/')}/code-{uuid.uuid4().hex[:12]}" if shared
+              else tempfile.mkdtemp(prefix=f"{name}-code-"))
+    archive = f"{folder}/{name}.zip"
+    storage.write_bytes(archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)

@@ -149,3 +149,12 @@ def test_silver_stop_times_are_bucketed_so_gold_does_not_shuffle_them(spark, lak
     assert "Bucketed: true" in scan
     assert "Exchange hashpartitioning(trip_id" not in plan.split("silver.stop_times")[0].split(
         "SortMergeJoin")[-1]
+
+
+def test_reset_drops_every_table_and_recreates_empty_bronze(spark, lake):
+    stages.delay_year_replace(lake, bronze_rows(spark), [2019, 2024, 2025])
+    lake.write("gold", "avg_delay", spark.range(3))
+    lake.reset()
+    assert lake.tables("gold") == [] and lake.tables("silver") == []
+    assert lake.tables("bronze") == ["delay", "ingestion_log", "routes", "stop_times", "stops", "trips"]
+    assert lake.table("bronze", "delay").count() == 0
