@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from farebox.operators.delay_headers import (
@@ -65,3 +67,22 @@ def test_repeated_records_group_null_equal(spark):
     df = lines(spark, {1: [["Route", "Delay"], ["7", None], ["7", None], ["7", "1"], [], []]})
     got = sorted((r.first_line, r.copies) for r in repeated_delay_records(conform_lines(df)).collect())
     assert got == [(1, 2), (4, 2)]
+
+
+HEADER = ["Date", "Route", "Time", "Day", "Location", "Incident", "Min Delay", "Min Gap", "Bound",
+          "Vehicle", "Note"]
+ROWS = [["2024-01-02", "7", "09:00", "Tue", "Quay", "Mech", "5", "10", "N", "1", "x"],
+        ["2024-01-03", None, "", "Wed", " ", "Mech", "0", "", "S", "2", ""],
+        ["2024-01-04", "52A"]]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.permutations(list(range(len(HEADER)))))
+def test_permuting_columns_changes_nothing(spark, order):
+    def permuted(cells):
+        padded = cells + [None] * (len(HEADER) - len(cells))
+        return [padded[i] for i in order]
+
+    base = conform_lines(lines(spark, {1: [HEADER] + ROWS})).drop("file_id")
+    moved = conform_lines(lines(spark, {1: [permuted(HEADER)] + [permuted(r) for r in ROWS]}))
+    assert sorted(map(tuple, moved.drop("file_id").collect())) == sorted(map(tuple, base.collect()))

@@ -158,3 +158,15 @@ def test_reset_drops_every_table_and_recreates_empty_bronze(spark, lake):
     assert lake.tables("gold") == [] and lake.tables("silver") == []
     assert lake.tables("bronze") == ["delay", "ingestion_log", "routes", "stop_times", "stops", "trips"]
     assert lake.table("bronze", "delay").count() == 0
+
+
+def test_loading_the_snapshot_twice_equals_loading_it_once(spark, lake):
+    sources = {"routes": golden.routes(spark), "trips": golden.trips(spark),
+               "stops": golden.stops(spark), "stop_times": golden.stop_times(spark)}
+    first = sorted(map(tuple, stages.gtfs_snapshot_load(lake, sources).collect()))
+    tables = {t: sorted(map(tuple, lake.table("bronze", t).drop("_ingested_at").collect()))
+              for t in sources}
+    second = sorted(map(tuple, stages.gtfs_snapshot_load(lake, sources).collect()))
+    assert first == second == [("routes", 5), ("stop_times", 11), ("stops", 1), ("trips", 8)]
+    for t in sources:
+        assert sorted(map(tuple, lake.table("bronze", t).drop("_ingested_at").collect())) == tables[t]
