@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transforms: header binding, lineage, cleaning, results, quality reports."""
