@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from farebox.functions import rounded_mean
 
@@ -132,3 +133,18 @@ def late_delay_records(delay: DataFrame) -> DataFrame:
 def delay_routes(delay: DataFrame) -> DataFrame:
     """Distinct non-NULL route numbers, compared as exact text."""
     return delay.select("route").where(has_route()).distinct()
+
+
+def least_reliable_routes_by_year(route_year: DataFrame, min_records: int = 50,
+                                  k: int = 3) -> DataFrame:
+    """Per year, the ``k`` routes with the highest mean delay among those with enough records.
+
+    The window runs over the per-(route, year) aggregate, one row per route
+    and year, never over delay records.
+    """
+    ranked = Window.partitionBy("year").orderBy(F.desc("avg_delay_minutes"), "route")
+    return (route_year.where(F.col("delay_records") >= min_records)
+            .withColumn("rank", F.row_number().over(ranked))
+            .where(F.col("rank") <= k)
+            .select("year", F.col("rank").cast("int").alias("rank"), "route",
+                    "avg_delay_minutes", "delay_records"))

@@ -156,3 +156,24 @@ def busiest_stops(routes: DataFrame, trips: DataFrame, stop_times: DataFrame,
             .select("stop_id", F.col("visits").cast("bigint").alias("visits"),
                     F.coalesce(F.col("routes"), F.lit(0)).cast("bigint").alias("routes"))
             .orderBy(F.desc("visits"), "stop_id"))
+
+
+TIME_SHAPE = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+
+
+def stop_events_by_hour(stop_times: DataFrame) -> DataFrame:
+    """Scheduled stop events and distinct trips per service hour of the arrival time.
+
+    Service hours pass 24 for trips after midnight ('25:30:00' is hour 25).
+    Stop times without a clock time ('' or NULL, untimed stops) or with text
+    of another shape are left out.
+    """
+    timed = (stop_times.where(F.col("arrival_time").rlike(TIME_SHAPE))
+             .select(F.split("arrival_time", ":")[0].cast("int").alias("service_hour"), "trip_id"))
+    events = timed.groupBy("service_hour").agg(F.count(F.lit(1)).alias("stop_events"))
+    trips = (timed.where(F.col("trip_id").isNotNull()).distinct()
+             .groupBy("service_hour").agg(F.count(F.lit(1)).alias("trips")))
+    return events.join(trips, "service_hour", "left").select(
+        F.col("service_hour").cast("int").alias("service_hour"),
+        F.col("stop_events").cast("bigint").alias("stop_events"),
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"))

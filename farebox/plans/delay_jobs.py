@@ -76,6 +76,13 @@ def avg_delay_by_route_year(spark: SparkSession, folder: str) -> DataFrame:
     return delays.avg_delay_by_route_year(silver_delay(spark, folder))
 
 
+def least_reliable_routes_by_year(spark: SparkSession, folder: str, min_records: int = 50,
+                                  k: int = 3) -> DataFrame:
+    """Each year's least reliable routes, to see whether the worst routes change."""
+    return delays.least_reliable_routes_by_year(
+        delays.avg_delay_by_route_year(silver_delay(spark, folder)), min_records, k)
+
+
 def avg_delay_by_incident(spark: SparkSession, folder: str) -> DataFrame:
     return delays.avg_delay_by_incident(silver_delay(spark, folder))
 
@@ -419,3 +426,13 @@ DELAY_LINEAGE_SQL = DELAY_SQL + """
 SELECT report_date, route, time, day, location, incident, min_delay, min_gap, direction, vehicle,
        CAST(_year AS INTEGER) AS _year, _source_file, _resource_last_modified FROM bronze
 """
+
+LEAST_RELIABLE_ROUTES_BY_YEAR_SQL = DELAY_SQL + f"""
+, t AS (SELECT route, year, CAST(sum(min_delay) AS BIGINT) AS s, count(*) AS n FROM delay
+        WHERE min_delay IS NOT NULL AND route IS NOT NULL GROUP BY route, year),
+m AS (SELECT route, year, {_rounded('s', 'n')} AS avg_delay_minutes, CAST(n AS BIGINT) AS delay_records
+      FROM t WHERE n >= 50),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY avg_delay_minutes DESC, route) AS rank
+      FROM m)
+SELECT year, CAST(rank AS INTEGER) AS rank, route, avg_delay_minutes, delay_records FROM r WHERE rank <= 3
+"""

@@ -76,6 +76,11 @@ def busiest_stops(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return schedule.busiest_stops(*_silver(spark, folder), k=k)
 
 
+def stop_events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled stop events and trips per service hour, for service-span planning."""
+    return schedule.stop_events_by_hour(bronze_gtfs(spark, folder, "stop_times"))
+
+
 def trips_by_service_direction(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.trips_by_service_direction(silver_routes(spark, folder),
                                                silver_trips(spark, folder))
@@ -251,3 +256,12 @@ SHORT_NAME_COLLISIONS_SQL = SILVER_GTFS_SQL + """
 SELECT route_short_name, CAST(count(*) AS BIGINT) AS routes, list_sort(list(route_id)) AS route_ids
 FROM pairs GROUP BY route_short_name HAVING count(*) >= 2
 """
+
+STOP_EVENTS_BY_HOUR_SQL = """
+WITH timed AS (
+    SELECT CAST(split_part(arrival_time, ':', 1) AS INTEGER) AS service_hour, trip_id
+    FROM gtfs_stop_times WHERE regexp_full_match(arrival_time, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}'))
+SELECT service_hour, CAST(count(*) AS BIGINT) AS stop_events,
+       CAST(count(DISTINCT trip_id) AS BIGINT) AS trips
+FROM timed GROUP BY service_hour
+"""

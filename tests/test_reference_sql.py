@@ -63,6 +63,9 @@ CASES = {
     "silver_stage": (L.silver_stage, L.SILVER_STAGE_SQL),
     "gold_stage": (L.gold_stage, L.GOLD_STAGE_SQL),
     "gold_reports": (L.gold_reports, L.GOLD_REPORTS_SQL),
+    "least_reliable_routes_by_year": (D.least_reliable_routes_by_year,
+                                      D.LEAST_RELIABLE_ROUTES_BY_YEAR_SQL),
+    "stop_events_by_hour": (S.stop_events_by_hour, S.STOP_EVENTS_BY_HOUR_SQL),
     "silver_cast_violations": (D.silver_cast_violations, D.SILVER_CAST_VIOLATIONS_SQL),
 }
 
