@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import rounded_mean, rounded_ratio
-from farebox.operators.delays import has_delay, has_route, delay_routes
+from farebox.operators.delays import delay_routes, has_delay, has_route
+from farebox.operators.joins import bounded_broadcast
 
 
 def route_xref(delay: DataFrame, routes: DataFrame) -> DataFrame:
@@ -24,12 +25,18 @@ def route_xref(delay: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def xref_for_routes(delay_route_values: DataFrame, routes: DataFrame) -> DataFrame:
-    """The cross-reference rows of the distinct route values in ``delay_route_values``."""
-    d = delay_route_values.select("route")
+    """The cross-reference rows of the distinct route values in ``delay_route_values``.
+
+    Distinct delay route numbers are few next to the routes table, so after a
+    size check they are broadcast to pick out the routes that can match; only
+    those take part in the outer join, and the routes table is not shuffled.
+    """
+    d = bounded_broadcast(delay_route_values.select("route").distinct())
     r = routes.select(F.col("route_short_name").alias("route"),
                       F.col("route_id").alias("gtfs_route_id"),
                       F.col("route_long_name").alias("gtfs_route_name"))
-    return d.join(r, "route", "left").select(
+    candidates = r.where(F.col("route").isNotNull()).join(d, "route", "left_semi")
+    return d.join(candidates, "route", "left").select(
         F.col("route").alias("delay_route"), "gtfs_route_id", "gtfs_route_name",
         F.col("gtfs_route_id").isNotNull().alias("matched"))
 
