@@ -11,6 +11,8 @@ import posixpath
 from urllib.parse import urlparse
 
 from pyarrow import fs as pafs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
@@ -45,3 +47,8 @@ def exists(path: str) -> bool:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def bare_path(path: Column) -> Column:
+    """A path column without its 'file:' scheme, so paths from scans match given paths."""
+    return F.regexp_replace(path, "^file:/*", "/")
