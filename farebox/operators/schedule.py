@@ -35,7 +35,10 @@ def route_stop_pairs(routes: DataFrame, trips: DataFrame, stop_times: DataFrame)
 
     ``stop_id`` may be NULL, which keeps routes whose stop ids are all NULL.
     """
-    st = stop_times.select("trip_id", "stop_id").where(F.col("trip_id").isNotNull()).distinct()
+    # Stop times go straight into the join on trip_id (one exchange, or none
+    # when they are bucketed by trip); repeats are removed once, on the
+    # (route, stop) pairs, with map-side partial aggregation.
+    st = stop_times.select("trip_id", "stop_id").where(F.col("trip_id").isNotNull())
     return st.join(trip_routes(routes, trips), "trip_id").select("route_id", "stop_id").distinct()
 
 
@@ -148,7 +151,7 @@ def busiest_stops(routes: DataFrame, trips: DataFrame, stop_times: DataFrame,
     top = visits.orderBy(F.desc("visits"), "stop_id").limit(k)
     top_ids = F.broadcast(top.select("stop_id"))
     hot_st = st.select("trip_id", "stop_id").join(top_ids, "stop_id", "left_semi")
-    reached = (hot_st.where(F.col("trip_id").isNotNull()).distinct()
+    reached = (hot_st.where(F.col("trip_id").isNotNull())
                .join(trip_routes(routes, trips), "trip_id")
                .select("stop_id", "route_id").distinct()
                .groupBy("stop_id").agg(F.count(F.lit(1)).alias("routes")))
