@@ -67,10 +67,10 @@ PUSHED_HEADER_KEYS = 10_000
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_id, header_line, header`` (cells of the lowest line)."""
-    return _file_headers(lines)[0]
+    return file_headers_bounded(lines)[0]
 
 
-def _file_headers(lines: DataFrame) -> tuple[DataFrame, bool]:
+def file_headers_bounded(lines: DataFrame) -> tuple[DataFrame, bool]:
     """The headers, and whether they were collected (so their size is known to be small).
 
     The lowest line of each file is found by a hash aggregate over
@@ -144,7 +144,7 @@ def conform_lines(lines: DataFrame, positions: DataFrame | None = None) -> DataF
     blank line (no cells) gives ten NULLs.
     """
     if positions is None:
-        headers, collected = _file_headers(lines)
+        headers, collected = file_headers_bounded(lines)
         positions = header_positions(headers)
         small = F.broadcast(positions) if collected else bounded_broadcast(positions)
     else:
@@ -192,7 +192,7 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
 
 def ragged_delay_lines(lines: DataFrame) -> DataFrame:
     """Per file: header width and how many other lines are blank, short or long."""
-    found, collected = _file_headers(lines)
+    found, collected = file_headers_bounded(lines)
     headers = found.select(
         "file_id", "header_line", F.size("header").cast("int").alias("header_width"))
     small = F.broadcast(headers) if collected else bounded_broadcast(headers)

@@ -27,7 +27,7 @@ def test_headers_beyond_the_pushed_key_bound(spark, monkeypatch):
     lines = golden.lines_df(spark)
     expected = sorted(map(tuple, conform_lines(lines).collect()))
     monkeypatch.setattr(delay_headers, "PUSHED_HEADER_KEYS", 1)
-    headers, collected = delay_headers._file_headers(lines)
+    headers, collected = delay_headers.file_headers_bounded(lines)
     assert not collected
     assert sorted(r.file_id for r in headers.collect()) == [1, 2, 3]
     assert sorted(map(tuple, conform_lines(lines).collect())) == expected
