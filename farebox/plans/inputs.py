@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import silver
 from farebox.operators.lineage import delay_lineage
 from farebox.plans.lakehouse import Lakehouse
-from farebox.session import checkpoint_folder
+from farebox.session import shared_folder
 from farebox.sources.catalog import FULL_YEARS
 from farebox.sources.tables import read_catalog, read_delay_files, read_delay_lines, read_gtfs
 
@@ -44,13 +44,8 @@ def silver_delay(spark: SparkSession, folder: str,
 
 
 def output_root(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job's tables.
-
-    Uses the session's shared checkpoint folder when one is set, else the
-    session's warehouse folder.
-    """
-    base = checkpoint_folder(spark, required=False) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one job's tables, under the session's shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def fresh_lakehouse(spark: SparkSession, label: str, with_bronze: bool = False) -> Lakehouse:

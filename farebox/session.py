@@ -8,6 +8,7 @@ caller gives a folder and none is configured yet, as in tests.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,10 +57,17 @@ def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
     return folder
 
 
-def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    base = checkpoint_folder(spark).rstrip("/")
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for staged data: ``spark.checkpoint.dir``, which all executors share.
+
+    Where it is unset, a local session gets a temporary folder of its own; on a
+    cluster that is an error, since executors would not see each other's files.
+    """
+    folder = checkpoint_folder(spark, required=not spark.sparkContext.master.startswith("local["))
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="farebox-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 _SHIPPED: set[tuple[int, str]] = set()
@@ -74,7 +82,6 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     shipped with ``addPyFile``. Defaults to this package.
     """
     import os
-    import tempfile
     import zipfile
 
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
@@ -94,10 +101,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
-    shared = checkpoint_folder(spark, required=False)
-    folder = (f"{shared.rstrip('/')}/code-{uuid.uuid4().hex[:12]}" if shared
-              else tempfile.mkdtemp(prefix=f"{name}-code-"))
-    archive = f"{folder}/{name}.zip"
+    archive = f"{shared_folder(spark).rstrip('/')}/code-{uuid.uuid4().hex[:12]}/{name}.zip"
     storage.write_bytes(archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
