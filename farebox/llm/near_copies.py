@@ -238,6 +238,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of near copies, and its columns as they were."""
-    kept = group_copies(docs).filter("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_id")).distinct()
-    good = docs.join(small_side(stored(kept, "copy-kept")), F.col("doc_id") == F.col("_id"), "left_semi")
-    return good.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL"))
+    kept = stored(group_copies(docs).filter("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).count(),
+                  "copy-kept")
+
+    def rows(ids: DataFrame) -> DataFrame:
+        return docs.join(small_side(ids), F.col("doc_id") == F.col("_id"), "left_semi")
+
+    left = rows(kept.filter("count = 1")).unionByName(docs.filter("doc_id IS NULL"))
+    repeated = kept.filter("count > 1")
+    # Only rows that repeat an id need gathering.
+    return left if repeated.isEmpty() else left.unionByName(rows(repeated).dropDuplicates(["doc_id"]))
