@@ -72,23 +72,22 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
     return F.when(F.size(words) > width, let(keys, covered)).otherwise(0).cast("long")
 
 
-def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``measures`` of counts and ratios of each whole text."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    words = F.col("_words")
-    counted = docs.withColumn("_words", words_of(F.col(text))).withColumn("measures", F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        (F.length(body) - count_chars(body, SPACE)).cast("long").alias("word_chars"),
-        count_chars(body, "#*$%&|<>").alias("n_symbols"),
-        count_chars(body, "!").alias("n_exclamations"),
-        let(lines, lambda x: F.struct(
-            F.size(x).cast("long").alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
-        repeated_window_words(words).alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-    ))
-    return counted.drop("_words")
+def measures(text: Column) -> Column:
+    """A struct of counts over the whole text."""
+    def counted(body: Column, words: Column) -> Column:
+        lines = F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            (F.length(body) - count_chars(body, SPACE)).cast("long").alias("word_chars"),
+            count_chars(body, "#*$%&|<>").alias("n_symbols"),
+            count_chars(body, "!").alias("n_exclamations"),
+            let(lines, lambda x: F.struct(
+                F.size(x).cast("long").alias("n_lines"),
+                (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
+            repeated_window_words(words).alias("n_repeat_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"))
+
+    return let(F.coalesce(text, F.lit("")), lambda body: let(words_of(body), lambda words: counted(body, words)))
 
 
 def verdict(m: Column, rules=None) -> Column:
@@ -115,17 +114,28 @@ def base_failure(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
 
 
+def judgement(text: Column, rules=None) -> Column:
+    """The measures of a text with ``base_failed`` and ``kept``, as one struct.
+
+    A null or empty text has no words and fails. Being one expression with
+    every part bound once, it costs the same in a filter as in a projection.
+    """
+    def judged(m: Column) -> Column:
+        failed = base_failure(m)
+        return F.struct(m.alias("measures"), failed.alias("base_failed"), (~failed & verdict(m, rules)).alias("kept"))
+
+    return let(measures(text), judged)
+
+
 def judge(docs: DataFrame, text: str = "text", rules=None) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and fails. Repeated rows are judged
-    alike, an empty table stays empty, and columns of ``docs`` named like an
-    added one are replaced.
+    Repeated rows are judged alike, an empty table stays empty, and columns of
+    ``docs`` named like an added one are replaced.
     """
-    m = F.col("measures")
-    return (measures(docs, text)
-            .withColumn("base_failed", base_failure(m))
-            .withColumn("kept", ~F.col("base_failed") & verdict(m, rules)))
+    added = ("measures", "base_failed", "kept")
+    judged = docs.withColumn("_judged", judgement(F.col(text), rules))
+    return judged.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added], "_judged.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +149,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns as they were."""
-    columns = docs.columns
-    body = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row")
-    return (judge(docs.select(body, F.col("text").alias("_text")), "_text").filter("kept").select("_row.*"))
+    return docs.filter(judgement(F.col("text"))["kept"])
