@@ -212,10 +212,20 @@ def group_copies(docs: DataFrame) -> DataFrame:
     largest = groups.groupBy("key").agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
     open_buckets = stored(placed.join(largest.filter("groups > 1"), "key").select(
         "key", "id", "n", "root", (F.col("root") != F.col("most.root")).alias("outside")), "copy-open")
-    outside = open_buckets.filter("outside").select("key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    rest = open_buckets.select("key", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"), "outside")
-    last = (outside.join(rest, "key").filter((F.col("a_root") != F.col("b_root")) & near_in_size("a_n", "b_n")
-                                             & (~F.col("outside") | (F.col("a") < F.col("b"))))
+    # Shingles that no other of these texts has bound what a text can share with any of them.
+    single = (marks.join(open_buckets.select("id").distinct(), "id", "left_semi")
+              .select("id", F.explode("marks").alias("mark"))
+              .groupBy("mark").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).filter("texts = 1")
+              .groupBy("id").agg(F.count(F.lit(1)).alias("single")))
+    able = stored(open_buckets.join(single, "id", "left").withColumn("most", F.col("n") - F.coalesce("single", F.lit(0)))
+                  .filter(F.col("most") >= SIMILARITY * F.col("n")).drop("single"), "copy-able")
+    outside, rest = (able.select("key", "outside", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "root", "most")])
+                     for side in ("a", "b"))
+    most = F.least("a_most", "b_most")
+    last = (outside.filter("outside").drop("outside").join(rest, "key")
+            .filter((F.col("a_root") != F.col("b_root")) & (~F.col("outside") | (F.col("a_id") < F.col("b_id")))
+                    & (most >= SIMILARITY * (F.col("a_n") + F.col("b_n") - most)))
+            .withColumnsRenamed({"a_id": "a", "b_id": "b"})
             .select("a", "b").distinct())
     tried = led.select(F.col("id").alias("a"), F.col("top.id").alias("b"))
     last = last.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
