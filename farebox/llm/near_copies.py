@@ -183,7 +183,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     crowds = each.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
     shared = stored(each.join(crowds, "key"), "copy-buckets")
     crowded = shared.groupBy("id").agg(F.sum("crowd").alias("crowding"))
-    ranked = shared.join(crowded, "id")
+    ranked = stored(shared.join(crowded, "id"), "copy-ranked")
     leaders = ranked.groupBy("key").agg(F.max(F.struct("crowding", "id", "n")).alias("top"))
     led = stored(ranked.select("id", "n", "key").join(leaders, "key").filter(
         (F.col("id") != F.col("top.id")) & near_in_size("n", "top.n")).select("id", "top").distinct(), "copy-leaders")
@@ -205,13 +205,25 @@ def group_copies(docs: DataFrame) -> DataFrame:
     links = stored(links.union(similar(more, marks)), "copy-links")
     roots = connected_components(links)
 
-    # Buckets that still hold several groups: all texts outside the largest group against the others.
-    placed = shared.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").select(
-        "key", "id", "n", F.coalesce("root", "id").alias("root"))
-    groups = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
-    largest = groups.groupBy("key").agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
-    open_buckets = stored(placed.join(largest.filter("groups > 1"), "key").select(
-        "key", "id", "n", "root", (F.col("root") != F.col("most.root")).alias("outside")), "copy-open")
+    def several(roots: DataFrame) -> DataFrame:
+        """Buckets that still hold several groups; ``outside`` marks texts outside the largest."""
+        placed = ranked.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").select(
+            "key", "id", "n", "crowding", F.coalesce("root", "id").alias("root"))
+        groups = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
+        largest = groups.groupBy("key").agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
+        return stored(placed.join(largest.filter("groups > 1"), "key").select(
+            "key", "id", "n", "crowding", "root", (F.col("root") != F.col("most.root")).alias("outside")), "copy-open")
+
+    # A second group in a bucket has a leader of its own.
+    others = several(roots).filter("outside")
+    second = others.groupBy("key").agg(F.max(F.struct("crowding", "id", "n", "root")).alias("top"))
+    second = others.join(second, "key").filter((F.col("root") != F.col("top.root")) & near_in_size("n", "top.n")).select(
+        F.col("id").alias("a"), F.col("top.id").alias("b")).distinct()
+    links = stored(links.union(similar(second, marks)), "copy-links")
+    roots = connected_components(links)
+
+    # What is left: all texts outside a bucket's largest group against the others.
+    open_buckets = several(roots)
     # Shingles that no other of these texts has bound what a text can share with any of them.
     single = (marks.join(open_buckets.select("id").distinct(), "id", "left_semi")
               .select("id", F.explode("marks").alias("mark"))
