@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_SHAPE = r"^ *[+-]?[0-9]+ *$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+# ``\z`` ends the text itself; ``$`` would let a final line break pass.
+INT_SHAPE = r"^ *[+-]?[0-9]+ *\z"
+DATE_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+              r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z")
 
 
 def _int_value(col: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,16 +17,11 @@ SMALL_SIDE_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
-    The side table is persisted so the count that checks its size and the
-    join that uses it share one computation. Beyond the bound it is returned
-    unhinted and the planner shuffles it like any other side.
+    Beyond the bound it is returned unhinted and the planner shuffles it like
+    any other side. Nothing is cached: a cached side table would outlive a file
+    that is replaced at the same path, and hide its new rows.
     """
-    if df.isLocal():
-        # Rows already held by the driver: counting them runs no job.
-        return F.broadcast(df) if df.count() <= max_rows else df
-    small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def collect_small(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame | None:

@@ -197,11 +197,19 @@ class Lakehouse:
                       replace_partitions=sorted(set(int(v) for v in values)),
                       rows=sum(partitions.values()))
 
+    def _buckets_of(self, name: str) -> int:
+        """The bucket count in a table's catalog entry, 0 without buckets."""
+        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Num Buckets'").first()
+        return int(found["data_type"]) if found else 0
+
     def publish(self, *staged: Staged) -> None:
         """Point the catalog at staged versions; each switch is a metadata change."""
         for s in staged:
             name = self.name(s.layer, s.table)
             if s.partition_col is None:
+                if self.exists(s.layer, s.table) and self._buckets_of(name) != s.buckets:
+                    # The catalog entry must describe the new files; the old ones stay.
+                    self.spark.sql(f"DROP TABLE {name}")
                 if self.exists(s.layer, s.table):
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{s.path}'")
                 elif s.bucket_column:
