@@ -7,8 +7,11 @@ table are candidates. A banded alignment of the labelled shingles then gives
 the share that both texts have in the same order.
 
 Candidates are never paired within a whole bucket. Texts are first compared
-with the most crowded text of their buckets, which links a group of copies to
-its original, and only texts that are still apart are compared further.
+with the most crowded text of their buckets, their leader, which links a group
+of copies to its original. Texts that are still apart can only be alike if
+they deviate from their leader in the same shingles, so they are compared with
+the text that shares most deviations, and then only where the deviations
+allow the similarity.
 """
 
 from __future__ import annotations
@@ -147,6 +150,12 @@ def shingled(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(rows, "id long, marks array<long>")
 
 
+def with_marks(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the shingles of a as x and those of b as y."""
+    return (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")
+            .join(marks.select(F.col("id").alias("b"), F.col("marks").alias("y")), "b"))
+
+
 def similar(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,9 +163,18 @@ def similar(pairs: DataFrame, marks: DataFrame) -> DataFrame:
             good = [similarity(x.view(np.uint64), y.view(np.uint64)) >= SIMILARITY for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[good, ["a", "b"]]
 
-    return (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")
-            .join(marks.select(F.col("id").alias("b"), F.col("marks").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInPandas(check, "a long, b long"))
+    return with_marks(pairs, marks).select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
+
+
+def deviations(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """id, top and ``off``: the shingles that only one of a text and its leader has."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["a"], "top": batch["b"], "off": [
+                np.setxor1d(x, y, assume_unique=True) for x, y in zip(batch["x"], batch["y"])]})
+
+    pairs = members.select(F.col("id").alias("a"), F.col("top").alias("b"))
+    return with_marks(pairs, marks).select("a", "b", "x", "y").mapInPandas(compare, "id long, top long, off array<long>")
 
 
 def near_in_size(a: str, b: str):
@@ -205,42 +223,44 @@ def group_copies(docs: DataFrame) -> DataFrame:
     links = stored(links.union(similar(more, marks)), "copy-links")
     roots = connected_components(links)
 
-    def several(roots: DataFrame) -> DataFrame:
-        """Buckets that still hold several groups; ``outside`` marks texts outside the largest."""
-        placed = ranked.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").select(
-            "key", "id", "n", "crowding", F.coalesce("root", "id").alias("root"))
-        groups = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
-        largest = groups.groupBy("key").agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
-        return stored(placed.join(largest.filter("groups > 1"), "key").select(
-            "key", "id", "n", "crowding", "root", (F.col("root") != F.col("most.root")).alias("outside")), "copy-open")
-
-    # A second group in a bucket has a leader of its own.
-    others = several(roots).filter("outside")
-    second = others.groupBy("key").agg(F.max(F.struct("crowding", "id", "n", "root")).alias("top"))
-    second = others.join(second, "key").filter((F.col("root") != F.col("top.root")) & near_in_size("n", "top.n")).select(
-        F.col("id").alias("a"), F.col("top.id").alias("b")).distinct()
-    links = stored(links.union(similar(second, marks)), "copy-links")
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = rows.join(roots.select(F.col("node").alias("id"), "root"), "id", "left")
+        return rows.withColumn("root", F.coalesce("root", "id"))
+
+    # Texts of the buckets that still hold several groups, under their leaders.
+    buckets = placed(ranked.join(leaders, "key").select("key", "id", "n", F.col("top.id").alias("top")))
+    several = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    members = stored(buckets.join(several, "key", "left_semi").filter("id != top").select("id", "top", "n", "root").distinct(),
+                     "copy-members")
+    off = stored(deviations(members, marks).join(members, ["id", "top"]), "copy-deviations")
+    each = off.select("top", "id", "root", F.size("off").alias("n_off"), F.explode("off").alias("mark"))
+    # The text with the fewest deviations speaks for all that share one.
+    speakers = each.groupBy("top", "mark").agg(
+        F.count(F.lit(1)).alias("texts"), F.min(F.struct("n_off", "id", "root")).alias("by")).filter("texts > 1")
+    shared = (each.join(speakers, ["top", "mark"]).groupBy("top", "id", "root", "by").agg(F.count(F.lit(1)).alias("common"))
+              .groupBy("top", "id").agg(F.sum("common").alias("shared"), F.max(F.when(
+                  F.col("root") != F.col("by.root"), F.struct("common", -F.col("by.n_off"), F.col("by.id").alias("id")))).alias("next")))
+    members = stored(off.select("top", "id", "n", F.size("off").alias("off")).join(shared, ["top", "id"], "left")
+                     .fillna(0, ["shared"]), "copy-members")
+    nearest = members.filter("next IS NOT NULL").select(F.col("id").alias("a"), F.col("next.id").alias("b")).distinct()
+    links = stored(links.union(similar(nearest, marks)), "copy-links")
     roots = connected_components(links)
 
-    # What is left: all texts outside a bucket's largest group against the others.
-    open_buckets = several(roots)
-    # Shingles that no other of these texts has bound what a text can share with any of them.
-    single = (marks.join(open_buckets.select("id").distinct(), "id", "left_semi")
-              .select("id", F.explode("marks").alias("mark"))
-              .groupBy("mark").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).filter("texts = 1")
-              .groupBy("id").agg(F.count(F.lit(1)).alias("single")))
-    able = stored(open_buckets.join(single, "id", "left").withColumn("most", F.col("n") - F.coalesce("single", F.lit(0)))
-                  .filter(F.col("most") >= SIMILARITY * F.col("n")).drop("single"), "copy-able")
-    outside, rest = (able.select("key", "outside", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "root", "most")])
-                     for side in ("a", "b"))
-    most = F.least("a_most", "b_most")
-    last = (outside.filter("outside").drop("outside").join(rest, "key")
-            .filter((F.col("a_root") != F.col("b_root")) & (~F.col("outside") | (F.col("a_id") < F.col("b_id")))
-                    & (most >= SIMILARITY * (F.col("a_n") + F.col("b_n") - most)))
-            .withColumnsRenamed({"a_id": "a", "b_id": "b"})
-            .select("a", "b").distinct())
-    tried = led.select(F.col("id").alias("a"), F.col("top.id").alias("b"))
-    last = last.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    # What is left: all texts outside a leader's largest group against the others.
+    left = placed(members.drop("next"))
+    largest = (left.groupBy("top", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("top").agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups")))
+    left = stored(left.join(largest.filter("groups > 1"), "top").withColumn("outside", F.col("root") != F.col("most.root"))
+                  .drop("most", "groups"), "copy-left")
+    one, other = (left.select("top", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "root", "off", "shared", "outside")])
+                  for side in ("a", "b"))
+    # Two texts differ at least in the deviations that they cannot share.
+    differing = F.col("a_off") + F.col("b_off") - 2 * F.least("a_shared", "b_shared")
+    last = (one.filter("a_outside").join(other, "top")
+            .filter((F.col("a_root") != F.col("b_root")) & (~F.col("b_outside") | (F.col("a_id") < F.col("b_id")))
+                    & near_in_size("a_n", "b_n")
+                    & ((1 + SIMILARITY) * differing <= (1 - SIMILARITY) * (F.col("a_n") + F.col("b_n")) + 0.001))
+            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
     roots = connected_components(links.union(similar(last, marks)))
 
     ids_of = found.select("doc_id", "text_key")
