@@ -71,9 +71,10 @@ def judge_templates(urls: DataFrame) -> DataFrame:
         gap = F.abs(F.col("_bad") - F.col("_n") * F.col("share"))
         spread = F.sqrt(F.col("_n") * F.col("share") * (1 - F.col("share")))
         own = (F.col("_bad") + SMOOTHING * F.col("share")) / (F.col("_n") + SMOOTHING)
-        tree = (tree.join(here, F.col("node") == F.col("_node"))
-                .withColumn("share", F.when(gap > DIFFERENT * spread, own).otherwise(F.col("share")))
-                .drop("_node", "_bad", "_n"))
+        # Stored, as every level reads the one before it several times.
+        tree = stored(tree.join(here, F.col("node") == F.col("_node"))
+                      .withColumn("share", F.when(gap > DIFFERENT * spread, own).otherwise(F.col("share")))
+                      .drop("_node", "_bad", "_n"), "url-tree")
     return tree.select("host", "template", "share", (F.col("share") >= REJECT).alias("rejected"))
 
 
