@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import stored
+from farebox.llm.tables import small_side, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         "root", F.col("node")), "roots")
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        hooks = stored(both.groupBy(F.col("a").alias("_from")).agg(F.min("b").alias("_to")).filter("_to < _from"),
-                       "hooks")
+        hooks = small_side(stored(both.groupBy(F.col("a").alias("_from")).agg(F.min("b").alias("_to"))
+                                  .filter("_to < _from"), "hooks"))
 
         def follow(df: DataFrame, column: str, hooks: DataFrame = hooks) -> DataFrame:
             moved = df.join(hooks, F.col(column) == F.col("_from"), "left")

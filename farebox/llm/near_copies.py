@@ -7,8 +7,8 @@ table are candidates. A banded alignment of the labelled shingles then gives
 the share that both texts have in the same order.
 
 Candidates are never paired within a whole bucket. Texts are first compared
-with the most crowded text of their buckets, their leader, which links a group
-of copies to its original. Texts that are still apart can only be alike if
+with the most crowded text of each of their buckets, their leaders, which links
+a group of copies to its original. Texts that are still apart can only be alike if
 they deviate from their leader in the same shingles, so they are compared with
 the text that shares most deviations, and then only where the deviations
 allow the similarity.
@@ -209,18 +209,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
     ids = stored(shared.select("id").distinct(), "copy-candidates")
     marks = stored(shingled(named.join(small_side(ids), F.col("doc_id") == F.col("id"), "left_semi")).dropDuplicates(["id"]),
                    "copy-marks")
-    first = led.groupBy("id").agg(F.max("top").alias("top")).select(F.col("id").alias("a"), F.col("top.id").alias("b"))
-    links = stored(similar(first, marks), "copy-links")
-    roots = connected_components(links)
-
-    def apart(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-        return pairs.filter(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-
-    # The other leaders of texts that are still apart from them.
-    more = apart(led.select(F.col("id").alias("a"), F.col("top.id").alias("b"))).join(first, ["a", "b"], "left_anti")
-    links = stored(links.union(similar(more, marks)), "copy-links")
+    pairs = led.select(F.col("id").alias("a"), F.col("top.id").alias("b"))
+    links = stored(similar(pairs, marks), "copy-links")
     roots = connected_components(links)
 
     def placed(rows: DataFrame) -> DataFrame:
