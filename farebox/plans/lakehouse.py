@@ -5,9 +5,11 @@ in full to its own folder, ``<root>/<layer>/<table>/v<time>-<id>``; only
 then is the catalog pointed at it (``ALTER TABLE ... SET LOCATION``, or per
 partition for the year-partitioned bronze delay table). Readers therefore
 see the old version or the new one, never a half-written one, and a job that
-stops before publishing leaves every table as it was. Several tables that
-must change together are all staged before any is switched, so a failure
-while staging changes nothing.
+stops before publishing leaves every table as it was. Several tables or years
+that must change together are all staged first, and the list of their catalog
+changes is saved in one step before any is made. A publication that stops
+midway is completed before the lakehouse reads a table again. One job at a
+time may publish to a lakehouse.
 
 Old version folders are kept; the catalog only stops pointing at them.
 
@@ -18,6 +20,7 @@ they last as long as the session.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators.delay_headers import DELAY_COLUMNS
+from farebox.sources import storage
 from farebox.sources.tables import GTFS_COLUMNS, GTFS_TABLE_ORDER
 
 LAYERS = ("bronze", "silver", "gold")
@@ -86,6 +90,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._switch_file = f"{self.root}/{prefix}switches.json"
         # Buckets for silver trips and stop times (by trip_id); 0 turns bucketing off.
         self.trip_buckets = (int(spark.conf.get("spark.sql.shuffle.partitions"))
                              if trip_buckets is None else trip_buckets)
@@ -103,9 +108,11 @@ class Lakehouse:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def table(self, layer: str, table: str) -> DataFrame:
+        self.finish_publishing()
         return self.spark.table(self.name(layer, table))
 
     def tables(self, layer: str) -> list[str]:
+        self.finish_publishing()
         return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer)))
 
     # -- layers ------------------------------------------------------------
@@ -202,35 +209,58 @@ class Lakehouse:
         found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Num Buckets'").first()
         return int(found["data_type"]) if found else 0
 
-    def publish(self, *staged: Staged) -> None:
-        """Point the catalog at staged versions; each switch is a metadata change."""
-        for s in staged:
-            name = self.name(s.layer, s.table)
-            if s.partition_col is None:
-                if self.exists(s.layer, s.table) and self._buckets_of(name) != s.buckets:
-                    # The catalog entry must describe the new files; the old ones stay.
-                    self.spark.sql(f"DROP TABLE {name}")
-                if self.exists(s.layer, s.table):
-                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{s.path}'")
-                elif s.bucket_column:
-                    self.spark.sql(
-                        f"CREATE TABLE {name} ({s.columns_sql}) USING parquet "
-                        f"CLUSTERED BY ({s.bucket_column}) SORTED BY ({s.bucket_column}) "
-                        f"INTO {s.buckets} BUCKETS LOCATION '{s.path}'")
-                else:
-                    self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{s.path}'")
+    def _switches(self, s: Staged) -> list[str]:
+        """Statements that point the catalog at a staged version; repeating them changes nothing."""
+        name = self.name(s.layer, s.table)
+        found = []
+        if s.partition_col is None:
+            known = self.exists(s.layer, s.table)
+            if known and self._buckets_of(name) != s.buckets:
+                # The catalog entry must describe the new files; the old ones stay.
+                found.append(f"DROP TABLE IF EXISTS {name}")
+                known = False
+            if known:
+                found.append(f"ALTER TABLE {name} SET LOCATION '{s.path}'")
+            elif s.bucket_column:
+                found.append(f"CREATE TABLE IF NOT EXISTS {name} ({s.columns_sql}) USING parquet "
+                             f"CLUSTERED BY ({s.bucket_column}) SORTED BY ({s.bucket_column}) "
+                             f"INTO {s.buckets} BUCKETS LOCATION '{s.path}'")
+            else:
+                found.append(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{s.path}'")
+        for value in s.replace_partitions:
+            spec = f"{s.partition_col}={value}"
+            if value in s.partitions:
+                location = f"{s.path}/{spec}"
+                found.append(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
+                found.append(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}'")
             else:
-                for value in s.replace_partitions:
-                    spec = f"{s.partition_col}={value}"
-                    if value in s.partitions:
-                        location = f"{s.path}/{spec}"
-                        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) "
-                                       f"LOCATION '{location}'")
-                        self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) "
-                                       f"SET LOCATION '{location}'")
-                    else:
-                        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
-            self.spark.sql(f"REFRESH TABLE {name}")
+                found.append(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        return [*found, f"REFRESH TABLE {name}"]
+
+    def _save_switches(self, switches: list[str]) -> None:
+        storage.write_bytes(self._switch_file, json.dumps(switches).encode("utf-8"))
+
+    def publish(self, *staged: Staged) -> None:
+        """Point the catalog at staged versions, at all of them or at none.
+
+        The list of catalog changes is saved first, in one step, and that
+        decides the publication: if the job stops while making the changes,
+        the next use of the lakehouse makes them all before it reads a table.
+        """
+        self.finish_publishing()
+        self._save_switches([q for s in staged for q in self._switches(s)])
+        self.finish_publishing()
+
+    def finish_publishing(self) -> None:
+        """Make the catalog changes of a publication that stopped midway, if there is one."""
+        if not storage.exists(self._switch_file):
+            return
+        with storage.open_input(self._switch_file) as saved:
+            switches = json.loads(saved.read())
+        for statement in switches:
+            self.spark.sql(statement)
+        if switches:
+            self._save_switches([])
 
     def write(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None) -> Staged:
         """Stage and publish one whole table, bucketed by ``bucket_by`` if given."""

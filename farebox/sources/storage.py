@@ -8,6 +8,7 @@ on a laptop and against shared cluster storage.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from urllib.parse import urlparse
 
 from pyarrow import fs as pafs
@@ -26,11 +27,18 @@ def resolve(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def write_bytes(path: str, data: bytes) -> int:
-    """Write ``data`` to ``path`` (creating parent folders); returns its length."""
+    """Write ``data`` to ``path`` (creating parent folders); returns its length.
+
+    The bytes go to a hidden file that is then renamed, so a writer that stops
+    midway leaves the old file as it was.
+    """
     filesystem, inner = resolve(path)
-    filesystem.create_dir(posixpath.dirname(inner), recursive=True)
-    with filesystem.open_output_stream(inner) as out:
+    folder, name = posixpath.split(inner)
+    filesystem.create_dir(folder, recursive=True)
+    part = posixpath.join(folder, f".{name}.{uuid.uuid4().hex[:12]}")
+    with filesystem.open_output_stream(part) as out:
         out.write(data)
+    filesystem.move(part, inner)
     return len(data)
 
 
@@ -52,3 +60,9 @@ def join(base: str, *parts: str) -> str:
 def bare_path(path: Column) -> Column:
     """A path column without its 'file:' scheme, so paths from scans match given paths."""
     return F.regexp_replace(path, "^file:/*", "/")
+
+
+def scanned_path() -> Column:
+    """The bare path of the file that a scanned row came from; Spark escapes it like a URL."""
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return bare_path(F.url_decode(escaped))
