@@ -11,7 +11,7 @@ see one row per route number rather than one per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import rounded_mean, rounded_ratio
@@ -105,3 +105,17 @@ def unmatched_delay_routes(delay: DataFrame, routes: DataFrame) -> DataFrame:
         "route", F.col("records").cast("bigint").alias("records"),
         F.coalesce(F.col("minutes"), F.lit(0)).cast("bigint").alias("delay_minutes"),
         "first_date", "last_date")
+
+
+def plain_name(name: Column) -> Column:
+    """A place name in lower case, with single spaces and none at the ends."""
+    return F.lower(F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " ")))
+
+
+def delay_location_stops(delay: DataFrame, stops: DataFrame) -> DataFrame:
+    """Delay per free-text location, with every stop of that name, or a NULL stop if there is none."""
+    places = (delay.where("min_delay IS NOT NULL").groupBy(plain_name(F.col("location")).alias("location"))
+              .agg(F.count(F.lit(1)).alias("delay_records"), F.sum("min_delay").cast("bigint").alias("total_delay_minutes"))
+              .where("location <> ''"))
+    named = stops.where("stop_id IS NOT NULL").select(plain_name(F.col("stop_name")).alias("location"), "stop_id").distinct()
+    return places.join(named, "location", "left").select("location", "stop_id", "delay_records", "total_delay_minutes")

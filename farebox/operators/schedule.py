@@ -15,7 +15,7 @@ no job shuffles raw rows on a route or stop key alone:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import rounded_mean, rounded_ratio
@@ -56,8 +56,8 @@ def avg_stops_per_route(per_route: DataFrame, count_col: str = "stop_count") ->
 
 
 def approx_stops_per_route(routes: DataFrame, trips: DataFrame, stop_times: DataFrame,
-                           rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct stops per route.
+                           log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct stops per route, near exact for small routes.
 
     Skips the (route, stop) distinct shuffle: each map task folds its rows into
     one sketch per route, and only sketches are shuffled.
@@ -65,7 +65,7 @@ def approx_stops_per_route(routes: DataFrame, trips: DataFrame, stop_times: Data
     st = stop_times.select("trip_id", "stop_id").where(F.col("trip_id").isNotNull())
     joined = st.join(trip_routes(routes, trips), "trip_id")
     return joined.groupBy("route_id").agg(
-        F.approx_count_distinct("stop_id", rsd).cast("double").alias("approx_stop_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("stop_id", log_size)).cast("double").alias("approx_stop_count"))
 
 
 def approx_avg_stops_per_route(approx: DataFrame) -> DataFrame:
@@ -180,3 +180,35 @@ def stop_events_by_hour(stop_times: DataFrame) -> DataFrame:
         F.col("service_hour").cast("int").alias("service_hour"),
         F.col("stop_events").cast("bigint").alias("stop_events"),
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"))
+
+
+def route_stop_coverage(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per route: its distinct stops, and how many of them the stops file lists."""
+    listed = stops.select("stop_id", F.lit(1).alias("listed")).distinct()
+    pairs = route_stop_pairs(routes, trips, stop_times).join(listed, "stop_id", "left")
+    return pairs.groupBy("route_id").agg(
+        F.count("stop_id").alias("stop_count"), F.count("listed").alias("known_stops")).withColumn(
+        "coverage", rounded_ratio(F.col("known_stops"), F.col("stop_count"), places=4, precision=10))
+
+
+CLOCK_TIME = r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
+
+
+def stop_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Mean and longest gap between departures of a route at a stop, per service and direction.
+
+    Departures in the same second count once, so a group never holds more
+    rows than a service day has seconds.
+    """
+    keys = ["route_id", "service_id", "direction_id", "stop_id"]
+    clock = F.split("departure_time", ":")
+    departs = (clock[0].cast("int") * 3600 + clock[1].cast("int") * 60 + clock[2].cast("int")).alias("departs")
+    timed = stop_times.where(F.col("stop_id").isNotNull() & F.col("departure_time").rlike(CLOCK_TIME))
+    served = trips.where(F.col("route_id").isNotNull()).select("trip_id", *keys[:3]).distinct()
+    times = timed.select("trip_id", "stop_id", departs).join(served, "trip_id").select(*keys, "departs").distinct()
+    gap = F.col("departs") - F.lag("departs").over(Window.partitionBy(*keys).orderBy("departs"))
+    found = times.withColumn("gap", gap).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("departures"), F.sum("gap").alias("gaps"), F.max("gap").cast("bigint").alias("longest"))
+    return found.where("departures > 1").select(
+        *keys, "departures", rounded_ratio(F.col("gaps"), F.col("departures") - 1).alias("avg_headway_seconds"),
+        F.col("longest").alias("max_headway_seconds"))

@@ -38,6 +38,11 @@ def repeated_delay_records(spark: SparkSession, folder: str) -> DataFrame:
         delay_headers.conform_lines(read_delay_lines(spark, folder)))
 
 
+def delay_location_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay by location and the stops of that name, to find where most delay arises."""
+    return reconcile.delay_location_stops(silver_delay(spark, folder), bronze_gtfs(spark, folder, "stops"))
+
+
 def delay_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_delay(spark, folder)
 

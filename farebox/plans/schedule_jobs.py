@@ -81,6 +81,16 @@ def stop_events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.stop_events_by_hour(bronze_gtfs(spark, folder, "stop_times"))
 
 
+def route_stop_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each route's stops that the stops file lists, for feed validation."""
+    return schedule.route_stop_coverage(*_silver(spark, folder), bronze_gtfs(spark, folder, "stops"))
+
+
+def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
+    """How long riders wait between departures at each stop."""
+    return schedule.stop_headways(silver_trips(spark, folder), bronze_gtfs(spark, folder, "stop_times"))
+
+
 def trips_by_service_direction(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.trips_by_service_direction(silver_routes(spark, folder),
                                                silver_trips(spark, folder))
