@@ -90,20 +90,12 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 
 
 def text_span(lengths: list[int]) -> tuple[int, int]:
-    """First and last line of the running text: the run of full windows with most text.
+    """First and last line of the running text: from the first full window to the last.
 
-    Without any full window all lines are kept.
+    Short lines between are part of the text. Without any full window all lines are kept.
     """
-    best, start, total = (0, 0, len(lengths)), None, 0
-    for i in range(len(lengths) + 1):
-        full = i < len(lengths) and sum(lengths[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) >= SURGE
-        if full:
-            start = i if start is None else start
-            total += lengths[i]
-        elif start is not None:
-            best = max(best, (total, start, i), key=lambda b: b[0])
-            start, total = None, 0
-    return best[1], best[2]
+    full = [i for i in range(len(lengths)) if sum(lengths[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) >= SURGE]
+    return (full[0], full[-1] + 1) if full else (0, len(lengths))
 
 
 def main_text(page: str | None) -> str:
@@ -113,9 +105,10 @@ def main_text(page: str | None) -> str:
     """
     lines = page_lines(page or "")
     inside = [text for text, in_article in lines if in_article]
-    texts = inside or [text for text, _ in lines]
-    first, last = text_span([len(t) + (SURGE if inside else 0) for t in texts])
-    return "\n".join(texts[first:last])
+    if inside:
+        return "\n".join(inside)
+    first, last = text_span([len(text) for text, _ in lines])
+    return "\n".join([text for text, _ in lines[first:last]])
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

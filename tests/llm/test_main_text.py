@@ -14,6 +14,8 @@ PAGES = {
         f"Big news\n{LONG} More & <b>\nTe.",
     f"<div class='top-menu'>A</div><div>Home</div><div>x</div><div>y</div><div>{LONG}</div><div>So.</div><div>{LONG}</div>"
     "<div>z</div><div>1</div><div>2</div>": f"y\n{LONG}\nSo.\n{LONG}\nz",
+    f"<p>{LONG}</p><p>{LONG}</p><ul><li>One</li><li>Two</li><li>Three</li><li>Four</li></ul><p>{LONG}</p><div>z</div><div>1</div>":
+        f"{LONG}\n{LONG}\nOne\nTwo\nThree\nFour\n{LONG}\nz",
     "<p>Short": "Short", "": "", "<<<": "<<<", "a < b": "a < b", "<!-- <p>x</p>": "",
     "<main><p>a&nbsp;\t b</p><aside>no</aside>c</main>d": "a b\nc",
 }
