@@ -16,6 +16,11 @@ PAGES = {
     "<div>z</div><div>1</div><div>2</div>": f"y\n{LONG}\nSo.\n{LONG}\nz",
     f"<p>{LONG}</p><p>{LONG}</p><ul><li>One</li><li>Two</li><li>Three</li><li>Four</li></ul><p>{LONG}</p><div>z</div><div>1</div>":
         f"{LONG}\n{LONG}\nOne\nTwo\nThree\nFour\n{LONG}\nz",
+    f"<div class='content has-sidebar'><article><p>{LONG}</p></article></div><div id=comments><article>Nice.</article></div>": LONG,
+    f"<article class='post comments-open'><p>{LONG}</p></article>": LONG,
+    f"<ul><li class=nav-item>Home<li class=nav-item>News</ul><article><p>{LONG}</p></article>": LONG,
+    f"<ul><li class=nav-item>Home<li class=nav-item>News</ul><p>{LONG}</p><p>End.</p>": f"{LONG}\nEnd.",
+    f"<form id=page><div class=menu>Home</div><p>{LONG}</p></form>": LONG,
     "<p>Short": "Short", "": "", "<<<": "<<<", "a < b": "a < b", "<!-- <p>x</p>": "",
     "<main><p>a&nbsp;\t b</p><aside>no</aside>c</main>d": "a b\nc",
 }
