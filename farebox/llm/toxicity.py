@@ -105,19 +105,23 @@ def summary(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Word weights, transitions between the clean and toxic state, and the document calibration."""
+    """Word weights, transitions between the clean and toxic state, and the document calibration.
 
-    def __init__(self, documents: list[str], toxic: np.ndarray):
+    ``shares``: how many documents each one stands for, where a class was sampled.
+    """
+
+    def __init__(self, documents: list[str], toxic: np.ndarray, shares: np.ndarray | None = None):
         split = [text.split() for text in documents]
         toxic = np.asarray(toxic, np.int64)
+        shares = np.ones(len(toxic)) if shares is None else shares * (len(shares) / max(1.0, shares.sum()))
         self.move, self.weights, self.bias, self.scale = np.ones((2, 2)), {}, -4.0, np.array([0.0, 0.0, 0.0, -2.0])
         if 0 < toxic.sum() < len(toxic):
             held = np.arange(len(split)) % 4 == 0
-            self.fit_chain([w for w, h in zip(split, held) if not h], toxic[~held])
+            self.fit_chain([w for w, h in zip(split, held) if not h], toxic[~held], shares[~held])
             # Calibrated on documents that the chain has not seen.
-            self.fit_scale(self.summaries([w for w, h in zip(split, held) if h]), toxic[held])
+            self.fit_scale(self.summaries([w for w, h in zip(split, held) if h]), toxic[held], shares[held])
 
-    def fit_chain(self, documents: list[list[str]], toxic: np.ndarray) -> None:
+    def fit_chain(self, documents: list[list[str]], toxic: np.ndarray, shares: np.ndarray) -> None:
         telling = telling_features(documents, toxic)
         words = {w: i for i, w in enumerate(dict.fromkeys(w for d in documents for w in d))}
         names: dict[str, int] = {}
@@ -130,9 +134,12 @@ class ToxicityModel:
         tokens, labels = np.empty(lengths.sum(), np.int64), np.empty(lengths.sum())
         flat = np.fromiter((words[w] for d in documents for w in d), np.int64, lengths.sum())
         tokens[chains.place], labels[chains.place] = flat, marked[flat] * np.repeat(toxic, lengths)
+        share = np.empty(lengths.sum())
+        share[chains.place] = np.repeat(shares, lengths)
         # Pairs of neighbours within a sequence.
         left = np.concatenate([np.arange(a, a + n) for a, n in zip(chains.starts[:-2], chains.active[1:])] or [[]]).astype(int)
         right = np.arange(chains.active[0] if len(chains.active) else 0, len(tokens))
+        seen = np.array([[share[left][(labels[left] == i) & (labels[right] == j)].sum() for j in (0, 1)] for i in (0, 1)])
         weights, bias, moves = np.zeros(len(names)), -4.0, np.zeros((2, 2))
         squares = [np.full(len(names), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
         for _ in range(ROUNDS):
@@ -140,14 +147,13 @@ class ToxicityModel:
             factors = np.exp(moves)
             ahead, behind = chains.odds(emission, factors)
             odds = ahead * behind
-            missing = labels - odds / (1 + odds)
+            missing = share * (labels - odds / (1 + odds))
             joint = np.empty((2, 2, len(left)))
             after = np.exp(np.clip(emission[right], -30, 30)) * behind[right]
             for i in (0, 1):
                 for j in (0, 1):
                     joint[i, j] = factors[i, j] * (ahead[left] if i else 1) * (after if j else 1)
-            joint /= joint.sum(axis=(0, 1))
-            seen = np.array([[((labels[left] == i) & (labels[right] == j)).sum() for j in (0, 1)] for i in (0, 1)])
+            joint *= share[left] / joint.sum(axis=(0, 1))
             steps = [np.bincount(of_feature, np.bincount(tokens, missing, len(words))[of_word], len(names)) - DECAY * weights,
                      missing.sum(), seen - joint.sum(axis=2)]
             for k, step in enumerate(steps):
@@ -158,13 +164,13 @@ class ToxicityModel:
         self.weights = {f: float(weights[i]) for f, i in names.items()}
         self.bias, self.move = float(bias), np.exp(moves)
 
-    def fit_scale(self, x: np.ndarray, toxic: np.ndarray) -> None:
+    def fit_scale(self, x: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> None:
         """Logistic regression by Newton's method with a small penalty."""
         self.scale = np.zeros(x.shape[1])
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ self.scale, -30, 30)))
-            slope = x.T @ (toxic - p) - 0.1 * self.scale
-            self.scale += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1]), slope)
+            slope = x.T @ (shares * (toxic - p)) - 0.1 * self.scale
+            self.scale += np.linalg.solve((x * (shares * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1]), slope)
 
     def marginals(self, documents: list[list[str]], weights: Weights) -> tuple[np.ndarray, np.ndarray]:
         """Chance of every word to be toxic, and the lengths of the documents."""
@@ -191,13 +197,22 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """A model from rows with key, text and toxic (0 or 1): at most ``TRAIN_ROWS`` of each class, by hash."""
+    """A model from rows with key, text and toxic (0 or 1): at most ``TRAIN_ROWS`` of each class, by hash.
+
+    Sampled rows are weighted by their class, so scores follow the share of toxic rows among all.
+    """
+    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    hashed = labelled.select(F.xxhash64("key").alias("at"), "toxic", F.coalesce("text", F.lit("")).alias("text"))
     rows = []
     for label in (0, 1):
-        rows += labelled.filter(F.col("toxic") == label).select(F.xxhash64("key").alias("at"), "toxic", F.coalesce(
-            "text", F.lit("")).alias("text")).orderBy("at").limit(TRAIN_ROWS).collect()
+        if label in sizes:
+            # The last hash first, so that only the texts of the sample move.
+            one = hashed.filter(F.col("toxic") == label)
+            last = one.select("at").orderBy("at").limit(TRAIN_ROWS).agg(F.max("at")).first()[0]
+            rows += one.filter(F.col("at") <= last).orderBy("at").limit(TRAIN_ROWS).collect()
     rows.sort(key=lambda r: r["at"])
-    return ToxicityModel([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
+    return ToxicityModel([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64),
+                         np.array([sizes[r["toxic"]] / min(sizes[r["toxic"]], TRAIN_ROWS) for r in rows]))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

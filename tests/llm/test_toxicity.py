@@ -53,6 +53,20 @@ def test_learns_words_and_their_forms(spark):
     assert all(any(b in new[1][1][s.start:s.end] for b in bad) for s in one.spans) and one.spans
 
 
+def test_sampling_keeps_the_share_of_toxic_documents(spark, monkeypatch):
+    """A word of every toxic document and of more clean ones than that proves nothing."""
+    monkeypatch.setattr(toxicity, "TRAIN_ROWS", 400)
+    rng = random.Random(3)
+    rows = []
+    for i in range(12_000):
+        toxic = int(i % 25 == 0)
+        found = [f"wort{rng.randrange(300)}" for _ in range(20)]
+        rows.append((i, " ".join(found + ["grimble"] * (toxic or rng.random() < 0.06)), toxic))
+    model = toxicity.fit(spark.createDataFrame(rows, "key long, text string, toxic int"))
+    scores, _ = model.score([text for _, text, _ in rows if "grimble" in text], toxicity.Weights(model.weights, model.bias))
+    assert 0.2 < scores.mean() < 0.5
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit(spark.createDataFrame([], "key long, text string, toxic int"))
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
