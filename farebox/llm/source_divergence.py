@@ -33,6 +33,8 @@ TOP_TERMS = 10
 HELD_TERMS = 300_000
 #: Cells of the count matrix that are compared at a time.
 CELLS = 2_000_000
+#: Patterns that one task compares, about.
+BLOCK_PATTERNS = 20_000
 #: Lower-cases A-Z; all other ASCII but letters separates terms.
 LETTERS = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
@@ -97,11 +99,11 @@ def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def pair_values(terms: DataFrame, totals: DataFrame) -> DataFrame:
     """lang, source, item (another source) and their difference over all terms."""
-    blocks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     patterns = terms.filter("term <> ''").groupBy("lang", "held").agg(F.count(F.lit(1)).alias("weight"))
-    patterns = stored(patterns.select(
-        "lang", F.pmod(F.xxhash64("held"), F.lit(blocks)).alias("block"), "weight",
-        F.col("held.source").alias("sources"), F.col("held.count").alias("counts")), "term-patterns")
+    patterns = stored(patterns.select("lang", F.xxhash64("held").alias("block"), "weight", F.col("held.source").alias(
+        "sources"), F.col("held.count").alias("counts")), "term-patterns")
+    # Every block adds a value for each pair, so blocks are as many as the patterns need.
+    patterns = patterns.withColumn("block", F.pmod("block", F.lit(patterns.count() // BLOCK_PATTERNS + 1)))
     # Block 0 is there for every language, so that one without terms has its pairs too.
     used = patterns.select("lang", "block").union(totals.select("lang", F.lit(0).cast("long"))).distinct()
     grouped = totals.join(used, "lang").select("lang", F.col("block").alias("_block"), "source", "n", "size")
