@@ -1,28 +1,30 @@
 """The three layers (bronze, silver, gold) as catalog databases of Parquet tables.
 
-Publishing is stage-then-switch. A new version of a table is first written
-in full to its own folder, ``<root>/<layer>/<table>/v<time>-<id>``; only
-then is the catalog pointed at it (``ALTER TABLE ... SET LOCATION``, or per
-partition for the year-partitioned bronze delay table). Readers therefore
-see the old version or the new one, never a half-written one, and a job that
-stops before publishing leaves every table as it was. Several tables or years
-that must change together are all staged first, and the list of their catalog
-changes is saved in one step before any is made. A publication that stops
-midway is completed before the lakehouse reads a table again. One job at a
-time may publish to a lakehouse.
-
-Old version folders are kept; the catalog only stops pointing at them.
-
-The layers live in the session's catalog. With a persistent catalog (a
-metastore) they survive across sessions; with the default in-memory catalog
-they last as long as the session.
+A lakehouse is its storage root. Numbered version files under ``versions/``
+say which folders make up each table, and the highest number counts. Publishing
+writes all new rows to new folders first, then one new version file. That file's
+rename decides: a job that stops before it changes nothing, and one that stops
+after it has published everything, be it one table or many.
+
+The session's catalog only mirrors the version file. Every use of the
+lakehouse first brings the catalog up to date, so a new session, with an empty
+catalog or one that a stopped job left behind, needs nothing but the root.
+One job at a time may publish to a lakehouse.
+
+Tables with years (bronze and silver delay) are partitioned by year and load.
+A load is one write, such as a file's years or a batch of a stream. Replacing a
+year drops its loads, and appending adds one. Silver keeps the load of
+the bronze rows it came from, so what changed can be told from the loads alone.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
+import zlib
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,11 @@ from farebox.sources import storage
 from farebox.sources.tables import GTFS_COLUMNS, GTFS_TABLE_ORDER
 
 LAYERS = ("bronze", "silver", "gold")
+# Rows that silver set aside, and sums that results are merged from; reports leave both out.
+SIDE_LAYERS = ("quarantine", "sums")
+
+# Partition column that names the write a row came with, beside the year. ``table`` hides it.
+LOAD = "_load"
 
 INGESTION_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -53,7 +60,8 @@ BRONZE_DELAY_SCHEMA = T.StructType(
     + [T.StructField("_source_file", T.StringType()),
        T.StructField("_resource_last_modified", T.StringType()),
        T.StructField("_ingested_at", T.TimestampType()),
-       T.StructField("_year", T.IntegerType())]
+       T.StructField("_year", T.IntegerType()),
+       T.StructField(LOAD, T.StringType())]
 )
 
 
@@ -62,20 +70,53 @@ def bronze_gtfs_schema(table: str) -> T.StructType:
                         + [T.StructField("_ingested_at", T.TimestampType())])
 
 
+# Folders and version files that this process wrote, with the time; only these are ever removed.
+_WRITTEN: dict[str, float] = {}
+
+Load = tuple[int, str]
+
+
+def columns_sql(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 @dataclass
 class Staged:
-    """A fully written table version that is not yet visible."""
+    """Fully written rows of a table that are not yet visible.
+
+    Without ``year_column`` they are the whole table. With it they are loads
+    that join the table's others, after those in ``drops`` left it.
+    """
 
     layer: str
     table: str
     path: str
-    partition_col: str | None = None
-    partitions: dict[int, int] = field(default_factory=dict)  # value -> rows
-    replace_partitions: list[int] = field(default_factory=list)
+    columns: str
     rows: int = 0
-    bucket_column: str | None = None
-    buckets: int = 0
-    columns_sql: str = ""
+    frame: DataFrame | None = None
+    year_column: str | None = None
+    loads: dict[Load, str] = field(default_factory=dict)
+    partitions: dict[int, int] = field(default_factory=dict)  # year -> rows
+    drops: Iterable[Load] | None = ()  # None: all loads that the table had
+    buckets: list | None = None  # column and number
+    built_from: dict = field(default_factory=dict)
+
+    def entry(self, old: dict | None, number: int) -> dict:
+        """The table's entry in version ``number``, given its entry before."""
+        new = {"columns": self.columns, "buckets": self.buckets, "year_column": self.year_column,
+               "path": self.path, "changed": number, "built_from": self.built_from}
+        keeps_loads = old is not None and self.year_column is not None and self.drops is not None
+        if keeps_loads:
+            new["columns"] = old["columns"]
+            gone = set(self.drops)
+            kept = [load for load in old["loads"] if (load[0], load[1]) not in gone]
+        else:
+            kept = []
+        new["loads"] = kept + [[*load, path] for load, path in self.loads.items()]
+        same_shape = old is not None and all(old[k] == new[k] for k in ("columns", "buckets", "year_column"))
+        # A new shape, or loads that keep their name but not their place, need a new catalog entry.
+        new["created"] = old["created"] if same_shape and (keeps_loads or not self.year_column) else number
+        return new
 
 
 class Lakehouse:
@@ -90,14 +131,14 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._switch_file = f"{self.root}/{prefix}switches.json"
+        self._mirrored: int | None = None
         # Buckets for silver trips and stop times (by trip_id); 0 turns bucketing off.
         self.trip_buckets = (int(spark.conf.get("spark.sql.shuffle.partitions"))
                              if trip_buckets is None else trip_buckets)
 
     # -- names -------------------------------------------------------------
     def database(self, layer: str) -> str:
-        if layer not in LAYERS:
+        if layer not in LAYERS + SIDE_LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.prefix}{layer}"
 
@@ -105,172 +146,274 @@ class Lakehouse:
         return f"{self.database(layer)}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
+        return f"{layer}.{table}" in self.version()["tables"]
 
-    def table(self, layer: str, table: str) -> DataFrame:
-        self.finish_publishing()
-        return self.spark.table(self.name(layer, table))
+    def table(self, layer: str, table: str, with_loads: bool = False) -> DataFrame:
+        self.open()
+        rows = self.spark.table(self.name(layer, table))
+        return rows if with_loads else rows.drop(LOAD)
 
     def tables(self, layer: str) -> list[str]:
-        self.finish_publishing()
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer)))
+        return sorted(name.split(".")[1] for name in self.open()["tables"] if name.startswith(f"{layer}."))
+
+    # -- versions ------------------------------------------------------------
+    def version(self) -> dict:
+        """The saved version: every table's folders, and how far streams have come."""
+        names = storage.names(f"{self.root}/versions")
+        if not names:
+            return {"number": 0, "reset": 0, "tables": {}, "streams": {}}
+        with storage.open_input(f"{self.root}/versions/{max(names)}") as saved:
+            return json.loads(saved.read())
+
+    def changed(self, *names: str) -> dict[str, int]:
+        """For each table, named ``layer.table``, the version that last changed it."""
+        tables = self.version()["tables"]
+        return {name: tables[name]["changed"] for name in names}
+
+    def built_from(self, layer: str, table: str) -> dict | None:
+        """What a table was published as built from, None if there is no such table."""
+        entry = self.version()["tables"].get(f"{layer}.{table}")
+        return entry and entry["built_from"]
+
+    def loads(self, layer: str, table: str) -> set[Load]:
+        """Year and load of all rows in a table with years."""
+        entry = self.version()["tables"].get(f"{layer}.{table}")
+        return {(load[0], load[1]) for load in entry["loads"]} if entry else set()
+
+    def stream_progress(self, stream: str) -> dict | None:
+        return self.version()["streams"].get(stream)
+
+    def _catalog_version(self) -> int:
+        """The version that the catalog mirrors, -1 if none of this root."""
+        name = self.database("bronze")
+        if not self.spark.catalog.databaseExists(name):
+            return -1
+        described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED {name}").collect()
+        found = re.search(rf"\(version,(\d+) of {self._root_key()}\)", " ".join(str(r[1]) for r in described))
+        return int(found[1]) if found else -1
+
+    def _root_key(self) -> str:
+        return f"{zlib.crc32(self.root.encode()):08x}"
+
+    def open(self) -> dict:
+        """Bring the catalog to the saved version, and return that.
+
+        Every statement may run twice, so a session that stopped midway is simply caught up with.
+        """
+        saved = self.version()
+        if saved["number"] in (0, self._mirrored):
+            return saved
+        held = self._catalog_version()
+        if held != saved["number"]:
+            if held < 0:
+                self.create_databases()
+            if held < saved["reset"]:
+                self._drop_unknown(saved["tables"])
+            for name, entry in saved["tables"].items():
+                if entry["changed"] > held:
+                    self._mirror(name, entry, held)
+            self.spark.sql(f"ALTER DATABASE {self.database('bronze')} SET DBPROPERTIES "
+                           f"('version' = '{saved['number']} of {self._root_key()}')")
+        self._mirrored = saved["number"]
+        return saved
+
+    def _drop_unknown(self, tables: dict) -> None:
+        for layer in LAYERS + SIDE_LAYERS:
+            # Spark lists temporary views with every database.
+            for found in self.spark.catalog.listTables(self.database(layer)):
+                if not found.isTemporary and f"{layer}.{found.name}" not in tables:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, found.name)}")
+
+    def _mirror(self, name: str, entry: dict, held: int) -> None:
+        """Point the catalog's entry of one table at the folders of ``entry``."""
+        table, year = self.name(*name.split(".")), entry["year_column"]
+        created = entry["created"] > held
+        if created:
+            shape = f" PARTITIONED BY (`{year}`, `{LOAD}`)" if year else ""
+            if entry["buckets"]:
+                column, number = entry["buckets"]
+                shape += f" CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {number} BUCKETS"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({entry['columns']}) USING parquet{shape} LOCATION '{entry['path']}'")
+        elif not year:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{entry['path']}'")
+        if year:
+            def spec(load: Load) -> str:
+                return f"PARTITION (`{year}` = {load[0]}, `{LOAD}` = '{load[1]}')"
+
+            wanted = {(y, load): path for y, load, path in entry["loads"]}
+            known = set() if created else {
+                (int(r[0].split("/")[0].split("=")[1]), r[0].split("/")[1].split("=")[1])
+                for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            gone, new = sorted(known - set(wanted)), sorted(set(wanted) - known)
+            for at in range(0, len(gone), 500):
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(map(spec, gone[at:at + 500])))
+            for at in range(0, len(new), 500):
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+                    f"{spec(load)} LOCATION '{wanted[load]}'" for load in new[at:at + 500]))
+        self.spark.sql(f"REFRESH TABLE {table}")
 
     # -- layers ------------------------------------------------------------
     def create_databases(self) -> None:
-        """Create the three layer databases, if missing."""
-        for layer in LAYERS:
+        """Create the layers' databases, if missing."""
+        for layer in LAYERS + SIDE_LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
 
+    def _empty_bronze(self) -> list[Staged]:
+        found = [self._empty("bronze", t, columns_sql(bronze_gtfs_schema(t))) for t in GTFS_TABLE_ORDER]
+        delay = self._empty("bronze", "delay", columns_sql(BRONZE_DELAY_SCHEMA))
+        delay.year_column = "_year"
+        return [*found, delay, self._empty("bronze", "ingestion_log", columns_sql(INGESTION_LOG_SCHEMA))]
+
+    def _empty(self, layer: str, table: str, columns: str) -> Staged:
+        return Staged(layer, table, self.new_folder(layer, table), columns)
+
     def create_layers(self) -> None:
-        """Create the three databases and the empty bronze tables, if missing."""
+        """Create the databases and the empty bronze tables, if missing."""
         self.create_databases()
-        for table in GTFS_TABLE_ORDER:
-            self._create_empty("bronze", table, bronze_gtfs_schema(table))
-        self._create_empty("bronze", "delay", BRONZE_DELAY_SCHEMA, partition_col="_year")
-        self._create_empty("bronze", "ingestion_log", INGESTION_LOG_SCHEMA)
+        missing = [s for s in self._empty_bronze() if not self.exists(s.layer, s.table)]
+        if missing:
+            self.publish(*missing)
 
     def reset(self) -> None:
-        """Drop every table of the three layers from the catalog, then create empty bronze tables.
-
-        The tables are external, so dropping them removes catalog entries only;
-        their version folders stay on storage.
-        """
+        """Drop every table of all layers and forget streams, then create empty bronze tables."""
         self.create_databases()
-        for layer in LAYERS:
-            for table in self.tables(layer):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
-        self.create_layers()
-
-    def _create_empty(self, layer: str, table: str, schema: T.StructType,
-                      partition_col: str | None = None) -> None:
-        if self.exists(layer, table):
-            return
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        partition = f" PARTITIONED BY ({partition_col})" if partition_col else ""
-        location = f"{self.root}/{layer}/{table}" if partition_col else self._new_version_path(
-            layer, table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({columns}) "
-                       f"USING parquet{partition} LOCATION '{location}'")
+        self.publish(*self._empty_bronze(), reset=True)
 
     # -- staging and publishing ---------------------------------------------
-    def _new_version_path(self, layer: str, table: str) -> str:
+    def new_folder(self, layer: str, table: str) -> str:
+        """A folder for new rows; it exists once something is written to it."""
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
-
-    def stage(self, layer: str, table: str, df: DataFrame) -> Staged:
-        """Write ``df`` in full as a new, not yet visible version of a table."""
-        path = self._new_version_path(layer, table)
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        return Staged(layer, table, path, rows=rows)
-
-    def stage_bucketed(self, layer: str, table: str, df: DataFrame, column: str,
-                       buckets: int) -> Staged:
-        """Write ``df`` bucketed (and sorted) by ``column`` as a new, not yet visible version.
-
-        Readers joining or grouping on ``column`` then find the rows already
-        partitioned by it and skip that shuffle. The bucketed writer needs a
-        catalog entry, so the version is written through a temporary external
-        table whose entry is dropped again (the files stay).
+        path = f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        _WRITTEN[path] = time.time()
+        return path
+
+    def stage(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None,
+              year_column: str | None = None, drops: Iterable[Load] | None = (), loads: Iterable[Load] = (),
+              built_from: dict | None = None) -> Staged:
+        """Write ``df`` in full as new, not yet visible rows of a table.
+
+        With ``bucket_by``, readers that join or group on that column find the
+        rows partitioned by it and skip the shuffle. With ``year_column``, ``df`` also has
+        the column of loads; ``loads`` names those that count as written even if they have no rows.
         """
-        if buckets <= 0:
-            return self.stage(layer, table, df)
-        path = self._new_version_path(layer, table)
-        temp = f"{self.database(layer)}.{table}__staged_{uuid.uuid4().hex[:8]}"
-        (df.repartition(buckets, column).write.mode("errorifexists").format("parquet")
-         .option("path", path).bucketBy(buckets, column).sortBy(column).saveAsTable(temp))
-        self.spark.sql(f"DROP TABLE {temp}")
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        return Staged(layer, table, path, rows=rows, bucket_column=column, buckets=buckets,
-                      columns_sql=columns)
-
-    def stage_partitions(self, layer: str, table: str, df: DataFrame, partition_col: str,
-                         values: list[int]) -> Staged:
-        """Write new contents for the partitions ``values`` of a partitioned table.
-
-        Every listed value is replaced on publish: a value with no staged
-        rows becomes an empty (dropped) partition.
+        return self._stage(df, {None: (layer, table, df.columns)}, bucket_by, year_column, drops, loads, built_from)[0]
+
+    def stage_split(self, table: str, df: DataFrame, columns: Sequence[str], aside: Sequence[str],
+                    **options) -> list[Staged]:
+        """Write ``df`` once for two tables: silver, and what ``_failed`` marks to the quarantine.
+
+        ``columns`` are those of the silver table, ``aside`` those of the quarantine.
         """
-        path = self._new_version_path(layer, table)
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        # One row per partition value written; an all-empty write leaves no files,
-        # so the schema is given rather than inferred.
-        counts = (self.spark.read.schema(df.schema).parquet(path)
-                  .groupBy(partition_col).count().collect())
-        partitions = {int(r[0]): int(r[1]) for r in counts}
-        return Staged(layer, table, path, partition_col, partitions,
-                      replace_partitions=sorted(set(int(v) for v in values)),
-                      rows=sum(partitions.values()))
-
-    def _buckets_of(self, name: str) -> int:
-        """The bucket count in a table's catalog entry, 0 without buckets."""
-        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Num Buckets'").first()
-        return int(found["data_type"]) if found else 0
-
-    def _switches(self, s: Staged) -> list[str]:
-        """Statements that point the catalog at a staged version; repeating them changes nothing."""
-        name = self.name(s.layer, s.table)
+        return self._stage(df, {False: ("silver", table, columns), True: ("quarantine", table, aside)}, **options)
+
+    def _stage(self, df: DataFrame, targets: dict, bucket_by: str | None = None, year_column: str | None = None,
+               drops: Iterable[Load] | None = (), loads: Iterable[Load] = (), built_from: dict | None = None) -> list[Staged]:
+        layer, table, _ = next(iter(targets.values()))
+        path = self.new_folder(layer, table)
+        split = ["_failed"] if len(targets) > 1 else []
+        keys = [*split, *([year_column, LOAD] if year_column else [])]
+        buckets = [bucket_by, self.trip_buckets] if bucket_by and self.trip_buckets > 0 else None
+        if buckets:
+            # Only tables can be written in buckets; dropping the entry of this one leaves its files.
+            temp = f"{self.database(layer)}.{table}__staged_{uuid.uuid4().hex[:8]}"
+            writer = (df.repartition(buckets[1], bucket_by).write.format("parquet").option("path", path)
+                      .bucketBy(buckets[1], bucket_by).sortBy(bucket_by))
+            (writer.partitionBy(*keys) if keys else writer).saveAsTable(temp)
+            self.spark.sql(f"DROP TABLE {temp}")
+        else:
+            df.write.mode("errorifexists").partitionBy(*keys).parquet(path)
+        # An all-empty write leaves no files, so the schema is given rather than inferred.
+        written = self.spark.read.schema(df.schema).parquet(path)
+        counts = [tuple(r) for r in written.groupBy(*keys).count().collect()]
         found = []
-        if s.partition_col is None:
-            known = self.exists(s.layer, s.table)
-            if known and self._buckets_of(name) != s.buckets:
-                # The catalog entry must describe the new files; the old ones stay.
-                found.append(f"DROP TABLE IF EXISTS {name}")
-                known = False
-            if known:
-                found.append(f"ALTER TABLE {name} SET LOCATION '{s.path}'")
-            elif s.bucket_column:
-                found.append(f"CREATE TABLE IF NOT EXISTS {name} ({s.columns_sql}) USING parquet "
-                             f"CLUSTERED BY ({s.bucket_column}) SORTED BY ({s.bucket_column}) "
-                             f"INTO {s.buckets} BUCKETS LOCATION '{s.path}'")
-            else:
-                found.append(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{s.path}'")
-        for value in s.replace_partitions:
-            spec = f"{s.partition_col}={value}"
-            if value in s.partitions:
-                location = f"{s.path}/{spec}"
-                found.append(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
-                found.append(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}'")
-            else:
-                found.append(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
-        return [*found, f"REFRESH TABLE {name}"]
-
-    def _save_switches(self, switches: list[str]) -> None:
-        storage.write_bytes(self._switch_file, json.dumps(switches).encode("utf-8"))
-
-    def publish(self, *staged: Staged) -> None:
-        """Point the catalog at staged versions, at all of them or at none.
-
-        The list of catalog changes is saved first, in one step, and that
-        decides the publication: if the job stops while making the changes,
-        the next use of the lakehouse makes them all before it reads a table.
+        for failed, (layer, table, columns) in targets.items():
+            own = [c[len(split):] for c in counts if not split or c[0] == failed]
+            folder = f"{path}/_failed={str(failed).lower()}" if split else path
+            frame = (written.where(F.col("_failed") == failed) if split else written).select(*columns)
+            staged = Staged(layer, table, folder, columns_sql(frame.schema), sum(c[-1] for c in own), frame,
+                            year_column, drops=drops, buckets=buckets, built_from=built_from or {})
+            if year_column:
+                for year, _, rows in own:
+                    staged.partitions[year] = staged.partitions.get(year, 0) + rows
+                staged.loads = {load: f"{folder}/{year_column}={load[0]}/{LOAD}={load[1]}"
+                                for load in sorted({*loads, *(c[:2] for c in own)})}
+            found.append(staged)
+        return found
+
+    def stage_partitions(self, layer: str, table: str, df: DataFrame, year_column: str,
+                         years: Iterable[int] | None = None) -> Staged:
+        """Write ``df`` as one new load of a table with years.
+
+        It replaces what the table held of ``years``, so that a listed year
+        without rows ends up empty. Without ``years`` it only adds rows.
         """
-        self.finish_publishing()
-        self._save_switches([q for s in staged for q in self._switches(s)])
-        self.finish_publishing()
-
-    def finish_publishing(self) -> None:
-        """Make the catalog changes of a publication that stopped midway, if there is one."""
-        if not storage.exists(self._switch_file):
-            return
-        with storage.open_input(self._switch_file) as saved:
-            switches = json.loads(saved.read())
-        for statement in switches:
-            self.spark.sql(statement)
-        if switches:
-            self._save_switches([])
+        load = self.new_folder(layer, table).rsplit("/", 1)[1]
+        replaced = set(years or ())
+        drops = [held for held in self.loads(layer, table) if held[0] in replaced]
+        return self.stage(layer, table, df.withColumn(LOAD, F.lit(load)), year_column=year_column, drops=drops)
+
+    def emptied(self, layer: str, table: str) -> list[Staged]:
+        """An empty version of a table, if it exists."""
+        entry = self.version()["tables"].get(f"{layer}.{table}")
+        if entry is None:
+            return []
+        staged = self._empty(layer, table, entry["columns"])
+        staged.year_column, staged.drops = entry["year_column"], None
+        return [staged]
+
+    def publish(self, *staged: Staged, streams: dict | None = None, reset: bool = False) -> None:
+        """Make staged rows visible, all of them or none, and save how far ``streams`` have come."""
+        saved = self.open()
+        number = saved["number"] + 1
+        tables = {} if reset else dict(saved["tables"])
+        for s in staged:
+            name = f"{s.layer}.{s.table}"
+            tables[name] = s.entry(tables.get(name), number)
+        version = {"number": number, "reset": number if reset else saved["reset"], "tables": tables,
+                   "streams": {} if reset else {**saved["streams"], **(streams or {})}}
+        path = f"{self.root}/versions/{number:012d}.json"
+        _WRITTEN[path] = time.time()
+        storage.write_bytes(path, json.dumps(version).encode("utf-8"))
+        self.open()
 
     def write(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None) -> Staged:
         """Stage and publish one whole table, bucketed by ``bucket_by`` if given."""
-        if bucket_by is not None:
-            staged = self.stage_bucketed(layer, table, df, bucket_by, self.trip_buckets)
-        else:
-            staged = self.stage(layer, table, df)
+        staged = self.stage(layer, table, df, bucket_by)
         self.publish(staged)
         return staged
 
+    # -- storage -------------------------------------------------------------
+    def unused_folders(self) -> list[str]:
+        """Folders and version files on storage that the saved version does not need."""
+        saved = self.version()
+        used = {f"{self.root}/versions/{saved['number']:012d}.json"}
+        paths = [e["path"] for e in saved["tables"].values()]
+        paths += [load[2] for e in saved["tables"].values() for load in e["loads"]]
+        paths += [s["headers"] for s in saved["streams"].values() if s.get("headers")]
+        depth = self.root.count("/") + 4  # <root>/<layer>/<table>/<folder>
+        used |= {"/".join(path.split("/")[:depth]) for path in paths}
+        found = [f"{self.root}/versions/{name}" for name in storage.names(f"{self.root}/versions")]
+        for layer in (*LAYERS, *SIDE_LAYERS, "streams"):
+            for table in storage.names(f"{self.root}/{layer}"):
+                found += [f"{self.root}/{layer}/{table}/{name}" for name in storage.names(f"{self.root}/{layer}/{table}")]
+        return sorted(path for path in found if path not in used)
+
+    def clear_unused(self, min_age_seconds: float = 7 * 86400) -> list[str]:
+        """Remove unused folders that this process wrote at least that long ago; returns their paths.
+
+        Leave the age above the longest job's time, since what a job has staged
+        is unused until it is published. Folders of other processes stay;
+        ``unused_folders`` lists them for the storage's own retention rules.
+        """
+        latest = time.time() - min_age_seconds
+        gone = [path for path in self.unused_folders() if _WRITTEN.get(path, latest + 1) <= latest]
+        for path in gone:
+            storage.remove(path)
+            del _WRITTEN[path]
+        return gone
+
     # -- reports -------------------------------------------------------------
     def row_counts(self) -> DataFrame:
         """``layer, table_name, rows`` for every table in the three layers."""

@@ -53,6 +53,22 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
+def names(folder: str) -> list[str]:
+    """Names of the visible files and folders in ``folder``; none if it does not exist."""
+    filesystem, inner = resolve(folder)
+    found = filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+    return sorted(f.base_name for f in found if not f.base_name.startswith((".", "_")))
+
+
+def remove(path: str) -> None:
+    """Remove a file or a folder with all it holds. Only for paths that the caller wrote itself."""
+    filesystem, inner = resolve(path)
+    if filesystem.get_file_info(inner).type == pafs.FileType.Directory:
+        filesystem.delete_dir(inner)
+    else:
+        filesystem.delete_file(inner)
+
+
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
