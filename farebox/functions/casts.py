@@ -23,27 +23,29 @@ DATE_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
               r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z")
 
 
-def _int_value(col: Column) -> Column:
+def int_or_null(col: Column) -> Column:
+    """Text cast to int, NULL where it has another shape."""
     return F.when(col.rlike(INT_SHAPE), F.trim(col, F.lit(" ")).try_cast("int"))
 
 
-def _date_value(col: Column) -> Column:
+def date_or_null(col: Column) -> Column:
+    """ISO date text cast to a date, NULL where it has another shape."""
     return F.when(col.rlike(DATE_SHAPE), F.substring(col, 1, 10).try_cast("date"))
 
 
 def int_cast_ok(col: Column) -> Column:
     """True when ``col`` is NULL or casts under the strict integer rule."""
-    return col.isNull() | _int_value(col).isNotNull()
+    return col.isNull() | int_or_null(col).isNotNull()
 
 
 def date_cast_ok(col: Column) -> Column:
     """True when ``col`` is NULL or casts under the strict date rule."""
-    return col.isNull() | _date_value(col).isNotNull()
+    return col.isNull() | date_or_null(col).isNotNull()
 
 
 def strict_int(col: Column, what: str) -> Column:
     """Cast text to int; any other text than the accepted shape fails the job."""
-    value = _int_value(col)
+    value = int_or_null(col)
     return F.when(col.isNull(), F.lit(None).cast("int")).when(
         value.isNotNull(), value
     ).otherwise(
@@ -53,7 +55,7 @@ def strict_int(col: Column, what: str) -> Column:
 
 def strict_date(col: Column, what: str) -> Column:
     """Cast ISO date text (with an optional time part) to a date, or fail the job."""
-    value = _date_value(col)
+    value = date_or_null(col)
     return F.when(col.isNull(), F.lit(None).cast("date")).when(
         value.isNotNull(), value
     ).otherwise(

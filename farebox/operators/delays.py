@@ -27,6 +27,29 @@ def has_date() -> Column:
     return F.col("report_date").isNotNull()
 
 
+def delay_sums(delay: DataFrame, *keys: str) -> DataFrame:
+    """Per route (NULL included) and ``keys``: sum and number of delay values.
+
+    One row stands for all records of a route, so results can be merged from
+    the sums of parts and only changed parts are read again.
+    """
+    return delay.groupBy("route", *keys).agg(
+        F.sum("min_delay").cast("bigint").alias("minutes"), F.count("min_delay").alias("records"))
+
+
+def avg_from_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    """Mean delay and records per ``keys`` from ``delay_sums``, as from the records themselves."""
+    agg = sums.groupBy(*keys).agg(F.sum("minutes").alias("s"), F.coalesce(F.sum("records"), F.lit(0)).alias("n"))
+    return agg.select(*keys, rounded_mean(F.col("s"), F.col("n")).alias("avg_delay_minutes"),
+                      F.col("n").cast("bigint").alias("delay_records"))
+
+
+def avg_by_route_from_sums(sums: DataFrame) -> DataFrame:
+    """``avg_delay_by_route`` from ``delay_sums``."""
+    return (avg_from_sums(sums.where(has_route()), "route").where("delay_records > 0")
+            .orderBy(F.desc("avg_delay_minutes"), "route"))
+
+
 def _delay_stats(df: DataFrame, *keys: str, with_total: bool = False) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.sum("min_delay").alias("s"), F.count(F.lit(1)).alias("n"))
     cols = [*keys, rounded_mean(F.col("s"), F.col("n")).alias("avg_delay_minutes"),

@@ -354,13 +354,13 @@ class Lakehouse:
         drops = [held for held in self.loads(layer, table) if held[0] in replaced]
         return self.stage(layer, table, df.withColumn(LOAD, F.lit(load)), year_column=year_column, drops=drops)
 
-    def emptied(self, layer: str, table: str) -> list[Staged]:
-        """An empty version of a table, if it exists."""
+    def emptied(self, layer: str, table: str, drops: Iterable[Load] | None = None) -> list[Staged]:
+        """A version of a table without the loads in ``drops``, or without any rows; nothing if there is no such table."""
         entry = self.version()["tables"].get(f"{layer}.{table}")
         if entry is None:
             return []
         staged = self._empty(layer, table, entry["columns"])
-        staged.year_column, staged.drops = entry["year_column"], None
+        staged.year_column, staged.drops = entry["year_column"], drops
         return [staged]
 
     def publish(self, *staged: Staged, streams: dict | None = None, reset: bool = False) -> None:
