@@ -153,6 +153,11 @@ class Lakehouse:
         rows = self.spark.table(self.name(layer, table))
         return rows if with_loads else rows.drop(LOAD)
 
+    def snapshot(self, layer: str, table: str) -> DataFrame:
+        """A table without years as it is now, whatever is published later."""
+        schema = self.table(layer, table).schema
+        return self.spark.read.schema(schema).parquet(self.version()["tables"][f"{layer}.{table}"]["path"])
+
     def tables(self, layer: str) -> list[str]:
         return sorted(name.split(".")[1] for name in self.open()["tables"] if name.startswith(f"{layer}."))
 

@@ -99,7 +99,7 @@ def _build_table(lake: Lakehouse, table: str, changed_only: bool, set_aside: boo
                                      bucket_by=None if table == "routes" else "trip_id"))
 
 
-def _build_delay(lake: Lakehouse, changed_only: bool, set_aside: bool) -> None:
+def build_delay(lake: Lakehouse, changed_only: bool = False, set_aside: bool = False) -> None:
     """Silver delay and its sums per route, from all loads of bronze delay or from those not cleaned yet."""
     wanted = lake.loads("bronze", "delay")
     held = lake.loads("silver", "delay") if changed_only else set()
@@ -134,7 +134,7 @@ def build_silver(lake: Lakehouse, changed_only: bool = False, set_aside: bool =
     """
     for table in ("routes", "trips", "stop_times"):
         _build_table(lake, table, changed_only, set_aside)
-    _build_delay(lake, changed_only, set_aside)
+    build_delay(lake, changed_only, set_aside)
     _build_xref(lake, changed_only)
 
 
