@@ -15,6 +15,8 @@ no job shuffles raw rows on a route or stop key alone:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,3 +214,27 @@ def stop_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     return found.where("departures > 1").select(
         *keys, "departures", rounded_ratio(F.col("gaps"), F.col("departures") - 1).alias("avg_headway_seconds"),
         F.col("longest").alias("max_headway_seconds"))
+
+
+def schedule_updates_by_route(older: Mapping[str, DataFrame], newer: Mapping[str, DataFrame]) -> DataFrame:
+    """Routes by how many of their trips were added, removed or changed between two feeds.
+
+    Each feed maps 'trips' and 'stop_times' to raw tables. A trip changed if
+    some stop time (sequence, stop and both clock times, as exact text) is in
+    one feed only. Both feeds' rows meet in one aggregation, so a row is
+    shuffled at most once, repeats melt away before that, and only the ids of
+    changed trips go on.
+    """
+    def held_by(table: str, columns: list[str]) -> DataFrame:
+        sides = [feed[table].where(F.col("trip_id").isNotNull()).select(
+            *columns, F.lit(feed is older).alias("old"), F.lit(feed is newer).alias("new")) for feed in (older, newer)]
+        return sides[0].unionAll(sides[1]).groupBy(*columns).agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"))
+
+    moved = held_by("stop_times", ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"])
+    moved = moved.where("old <> new").select("trip_id", F.lit(True).alias("moved")).distinct()
+    trips = held_by("trips", ["route_id", "trip_id"]).where("route_id IS NOT NULL").join(moved, "trip_id", "left")
+    counts = trips.groupBy("route_id").agg(
+        F.count_if(F.expr("new AND NOT old")).alias("trips_added"), F.count_if(F.expr("old AND NOT new")).alias("trips_removed"),
+        F.count_if(F.expr("old AND new AND moved")).alias("trips_changed"))
+    return (counts.withColumn("updates", F.col("trips_added") + F.col("trips_removed") + F.col("trips_changed"))
+            .where("updates > 0").orderBy(F.desc("updates"), "route_id"))

@@ -338,7 +338,7 @@ class Lakehouse:
             folder = f"{path}/_failed={str(failed).lower()}" if split else path
             frame = (written.where(F.col("_failed") == failed) if split else written).select(*columns)
             staged = Staged(layer, table, folder, columns_sql(frame.schema), sum(c[-1] for c in own), frame,
-                            year_column, drops=drops, buckets=buckets, built_from=built_from or {})
+                            year_column, drops=drops, buckets=buckets if bucket_by in columns else None, built_from=built_from or {})
             if year_column:
                 for year, _, rows in own:
                     staged.partitions[year] = staged.partitions.get(year, 0) + rows
