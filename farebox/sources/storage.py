@@ -53,6 +53,12 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
+def size(path: str) -> int:
+    """Bytes of a file."""
+    filesystem, inner = resolve(path)
+    return filesystem.get_file_info(inner).size
+
+
 def names(folder: str) -> list[str]:
     """Names of the visible files and folders in ``folder``; none if it does not exist."""
     filesystem, inner = resolve(folder)
