@@ -24,9 +24,10 @@ from farebox.session import ship_package
 #: Lines in a window, and the text length at which a window counts as running text.
 WINDOW, SURGE = 3, 80
 
+# A tag ends before the next "<" outside quotes, and nothing is tried twice, so unclosed tags cost linear time.
 PART = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea|button|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.I | re.S)
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea|button|title)\b[^<>]*+>.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>|[^<]+|<", re.I | re.S)
 BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section "
              "summary table tbody td tfoot th thead tr ul".split())

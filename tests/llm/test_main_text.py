@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from farebox.llm.main_text import extract, main_text
@@ -35,3 +37,11 @@ def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x", "old"), (1, "<p>x", "old"), (2, None, None)], "id long, html string, text string")
     assert sorted(map(tuple, extract(pages).collect())) == [(1, "x"), (1, "x"), (2, "")]
     assert extract(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("unit", ['<p "', "<p '", "<script ", "<!a", '<a "<b>" ', "<li>"])
+def test_pages_of_unclosed_tags_take_linear_time(unit):
+    # Made-up malformed pages; with repeated scans to the end, each would take an hour.
+    start = time.process_time()
+    main_text(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - start < 20
