@@ -188,13 +188,16 @@ def group_copies(docs: DataFrame) -> DataFrame:
     group_id is the smallest doc_id of the near copies linked to a document,
     itself included, and ``kept`` marks that document. Texts with equal words
     are one text from the start. Null texts and texts without words are copies
-    of nothing, as are rows with a null doc_id. Rows that repeat a doc_id get
-    that document's group. Other columns are ignored.
+    of nothing, as are rows with a null doc_id or one that names different
+    texts. Rows that repeat a document get its group. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
     found = stored(sketched(named), "copy-sketches").filter("n_shingles > 0")
+    unclear = stored(found.groupBy("doc_id").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+                     .filter("low < high").select("doc_id"), "copy-unclear")
+    found = found.join(small_side(unclear), "doc_id", "left_anti")
     texts = stored(found.groupBy("text_key").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("t")).select(
         F.col("t.doc_id").alias("id"), F.col("t.n_shingles").alias("n"), F.col("t.keys").alias("keys")), "copy-texts")
     each = texts.select("id", "n", F.explode("keys").alias("key"))
@@ -269,7 +272,10 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each group of near copies, and its columns as they were."""
+    """``docs`` with one row for each group of near copies, and its columns as they were.
+
+    Different texts that share a doc_id all stay.
+    """
     kept = stored(group_copies(docs).filter("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).count(),
                   "copy-kept")
 
@@ -279,4 +285,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     left = rows(kept.filter("count = 1")).unionByName(docs.filter("doc_id IS NULL"))
     repeated = kept.filter("count > 1")
     # Only rows that repeat an id need gathering.
-    return left if repeated.isEmpty() else left.unionByName(rows(repeated).dropDuplicates(["doc_id"]))
+    return left if repeated.isEmpty() else left.unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))

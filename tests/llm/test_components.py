@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from farebox.llm import components
 from farebox.llm.components import connected_components
+from farebox.llm.tables import stored
 
 
 def test_components_equal_union_find(spark):
@@ -19,3 +21,11 @@ def test_components_equal_union_find(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert {r.node: r.root for r in got.collect()} == root
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    labels = []
+    monkeypatch.setattr(components, "stored", lambda df, label: labels.append(label) or stored(df, label))
+    got = connected_components(spark.range(1000).selectExpr("id AS a", "id + 1 AS b"))
+    assert got.agg({"node": "count", "root": "max"}).first() == (1001, 0)
+    assert labels.count("hooks") <= 20

@@ -68,3 +68,10 @@ def test_groups_equal_brute_force(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted({*root, 900, 901, 902, 903, 904})
     assert near_copies.group_copies(docs.limit(0)).count() == 0
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    # Made-up rows: id 1 names two texts, one of them a copy of document 2.
+    rows = [(1, "one text " * 9), (1, "quite another one " * 9), (2, "one text " * 9), (3, "one text " * 9), (1, "one text " * 9)]
+    left = near_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted([rows[0], rows[1], rows[2]])
