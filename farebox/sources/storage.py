@@ -8,13 +8,17 @@ on a laptop and against shared cluster storage.
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 from urllib.parse import urlparse
 
 from pyarrow import fs as pafs
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_BYTES = 4 << 20
+MAX_FILE_TASKS = 10_000
+
 
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
     """Filesystem and in-filesystem path for ``path``."""
@@ -42,6 +46,25 @@ def write_bytes(path: str, data: bytes) -> int:
     return len(data)
 
 
+def join_files(parts: list[str], path: str) -> int:
+    """Write the bytes of ``parts``, in their order, to ``path``; returns their length.
+
+    They are copied a block at a time, so the files may have any size. As in
+    ``write_bytes``, the old file stays until the new one is whole.
+    """
+    filesystem, inner = resolve(path)
+    folder, name = posixpath.split(inner)
+    filesystem.create_dir(folder, recursive=True)
+    hidden = posixpath.join(folder, f".{name}.{uuid.uuid4().hex[:12]}")
+    with filesystem.open_output_stream(hidden) as out:
+        for part in parts:
+            with open_input(part) as source:
+                shutil.copyfileobj(source, out, BLOCK_BYTES)
+        length = out.tell()
+    filesystem.move(hidden, inner)
+    return length
+
+
 def open_input(path: str):
     """A seekable binary file object for ``path``."""
     filesystem, inner = resolve(path)
@@ -88,3 +111,11 @@ def scanned_path() -> Column:
     """The bare path of the file that a scanned row came from; Spark escapes it like a URL."""
     escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return bare_path(F.url_decode(escaped))
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """``files``, a short list of large files, with a task for each, up to ``MAX_FILE_TASKS``.
+
+    The number is explicit, since Spark would join such small rows into one task.
+    """
+    return files.repartition(min(MAX_FILE_TASKS, max(1, files.count())))
