@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions import rounded_mean, rounded_ratio
 from farebox.operators.delays import delay_routes, has_delay, has_route
-from farebox.operators.joins import bounded_broadcast
+from farebox.operators.joins import collect_small
+
+#: Distinct delay routes up to which they travel with the plan.
+FEW_ROUTES = 20_000
 
 
 def route_xref(delay: DataFrame, routes: DataFrame) -> DataFrame:
@@ -27,11 +30,14 @@ def route_xref(delay: DataFrame, routes: DataFrame) -> DataFrame:
 def xref_for_routes(delay_route_values: DataFrame, routes: DataFrame) -> DataFrame:
     """The cross-reference rows of the distinct route values in ``delay_route_values``.
 
-    Distinct delay route numbers are few next to the routes table, so after a
-    size check they are broadcast to pick out the routes that can match; only
-    those take part in the outer join, and the routes table is not shuffled.
+    Distinct delay route numbers are few next to the routes table. Up to a
+    bound they are fetched once, so that the delay records behind them are read
+    once, and broadcast to pick out the routes that can match; only those take
+    part in the outer join, and the routes table is not shuffled.
     """
-    d = bounded_broadcast(delay_route_values.select("route").distinct())
+    distinct = delay_route_values.select("route").distinct()
+    few = collect_small(distinct, FEW_ROUTES)
+    d = distinct if few is None else F.broadcast(few)
     r = routes.select(F.col("route_short_name").alias("route"),
                       F.col("route_id").alias("gtfs_route_id"),
                       F.col("route_long_name").alias("gtfs_route_name"))
