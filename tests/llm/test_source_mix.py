@@ -44,7 +44,7 @@ def test_mix_meets_targets(spark, tmp_path):
         assert r.source_size == sizes[source[r.doc_id]]
         assert abs(r.target - want[source[r.doc_id]]) < 1e-6 * r.source_size + 1e-6
     for s in sizes:
-        assert abs(taken[s] - want[s]) <= 40
+        assert abs(taken[s] - want[s]) <= 2
     assert len(shards) == 2 ** source_mix.LEVELS
     again = source_mix.document_mix(spark, str(tmp_path)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
@@ -61,3 +61,23 @@ def test_mixed_rows_keep_their_columns(spark):
     assert max(seen.values()) <= 3 and abs(sum(seen.values()) - 50) <= 2
     assert source_mix.mixed(docs.limit(0)).count() == 0
     assert source_mix.mixed(docs.withColumn("text", F.lit(None).cast("string"))).columns == docs.columns
+
+
+def test_long_documents_do_not_spoil_targets(spark):
+    # Every source has a document about as long as all its others together.
+    rows = [(i, " ".join(["w"] * (1 + i * 7 % 90)), f"s{i % 6}") for i in range(600)]
+    rows += [(1000 + i, "w " * 4500, f"s{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sources = defaultdict(list)
+    for r in source_mix.take(source_mix.sized(docs)).collect():
+        sources[r.source].append(r)
+    assert len(sources) == 6
+    for rows in sources.values():
+        missing = rows[0].target - sum(r["size"] * len(r.copies) for r in rows)
+        most = max(len(r.copies) for r in rows)
+        # What is missing is shorter than any document that could still be added.
+        assert -1 <= missing < min([r["size"] for r in rows if len(r.copies) < most], default=1) + 1
+
+
+def test_shards_grow_with_the_words():
+    assert [source_mix.levels_for(n) for n in (0, 10**6, 10**10, 10**13)] == [6, 6, 9, 19]
