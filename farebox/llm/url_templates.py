@@ -91,13 +91,13 @@ def filter_urls(pages: DataFrame, rules=None) -> DataFrame:
     judged = judge_templates(split.select("host", F.col("_template").alias("template"),
                                           (F.col("_fit.verdict") == "block").alias("blocked")))
     judged = small_side(stored(judged, "url-templates").select(
-        F.col("host").alias("_h"), F.col("template").alias("_t"), "rejected", F.col("share").alias("_share")))
-    left = split.drop("rejected")
-    return (left.join(judged, (F.col("host") == F.col("_h")) & (F.col("_template") == F.col("_t")), "left")
+        F.col("host").alias("_h"), F.col("template").alias("_t"), F.col("rejected").alias("_rejected"),
+        F.col("share").alias("_share")))
+    return (split.join(judged, (F.col("host") == F.col("_h")) & (F.col("_template") == F.col("_t")), "left")
             .withColumn("rule", F.col("_fit.rule"))
-            .withColumn("verdict", F.coalesce("_fit.verdict", F.when(F.col("rejected"), "block").otherwise("allow")))
+            .withColumn("verdict", F.coalesce("_fit.verdict", F.when(F.col("_rejected"), "block").otherwise("allow")))
             .withColumn("blocked_share", F.when(F.col("_fit").isNull(), F.col("_share")))
-            .drop("_h", "_t", "_fit", "_template", "_share", "rejected"))
+            .drop("_h", "_t", "_fit", "_template", "_share", "_rejected"))
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,10 @@ def expected(url):
 
 
 def test_rules_equal_plain_python(spark):
-    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(URLS * 2)], "page_id long, url string, rule string")
+    pages = spark.createDataFrame([(i, u, "x", i, "s") for i, u in enumerate(URLS * 2)],
+                                  "page_id long, url string, rule string, rejected int, share string")
     rows = url_templates.filter_urls(pages).collect()
+    assert all((r.rejected, r.share) == (r.page_id, "s") for r in rows)
     assert len(rows) == len(pages.collect())
     for r in rows:
         host, path, rule, verdict = expected(r.url)
