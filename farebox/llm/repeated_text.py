@@ -12,11 +12,13 @@ together by prefix polynomial hashes:
 * otherwise the range is split, like a binary search, down to one suffix.
 
 Each step counts hashes, so a passage found in very many documents is no hot
-group. Two independent 64-bit hashes must agree.
+group. Strings count as equal only if a second hash of another kind, modulo a
+prime, agrees as well.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +36,10 @@ WIDTHS = (49, 7, 1)
 #: Documents with repeats up to which their list is broadcast.
 LISTED = 100_000
 LOW = np.uint64(2**32 - 1)
+#: Modulus and base of the second hash.
+PRIME, BASE = 2**31 - 1, 1_103_515_245
 
-SUFFIXES = "doc_id long, text_key long, anchor int, lo int, hi int, core long, whole long, silent boolean"
+SUFFIXES = "doc_id long, text_key long, anchor int, lo int, hi int, core long, whole long, proof int, silent boolean"
 
 
 class Spans:
@@ -49,6 +53,30 @@ class Spans:
         return mixed((self.sums[end] - self.sums[start]) * self.down[start])
 
 
+@functools.lru_cache(4)
+def prime_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse modulo ``PRIME``."""
+    found = []
+    for base in (BASE, pow(BASE, -1, PRIME)):
+        row = np.ones(1, np.uint64)
+        while len(row) < size:
+            row = np.concatenate((row, row * np.uint64(pow(base, len(row), PRIME)) % np.uint64(PRIME)))
+        found.append(row)
+    return tuple(found)
+
+
+class Proofs:
+    """Second hashes of any substrings of ``data``, with nothing in common with those of ``Spans``."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = prime_powers(1 << max(14, len(data).bit_length()))
+        terms = (data.astype(np.uint64) + np.uint64(1)) * up[:len(data)] % np.uint64(PRIME)
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(terms)))
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return ((self.sums[end] - self.sums[start]) % np.uint64(PRIME) * self.down[start] % np.uint64(PRIME)).astype(np.int32)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbours, by running minima within blocks."""
     blocks = np.full(-(-len(values) // width) * width, np.uint64(2**64 - 1))
@@ -74,7 +102,8 @@ def anchored(data: np.ndarray) -> dict[str, np.ndarray]:
     anchor = anchors[first]
     lo, hi = anchor - last, anchor - first
     return {"anchor": anchor, "lo": lo, "hi": hi, "core": grams[anchor].view(np.int64),
-            "whole": with_range(spans(first, last + LENGTH), lo, hi).view(np.int64)}
+            "whole": with_range(spans(first, last + LENGTH), lo, hi).view(np.int64),
+            "proof": Proofs(data)(first, last + LENGTH)}
 
 
 def suffix_ranges(docs: DataFrame) -> DataFrame:
@@ -98,14 +127,14 @@ def settle(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     A range that repeats goes on, silently, where others with the same core
     are still open: they may match a part of it.
     """
-    alike = rows.groupBy("core", "whole").agg(
+    alike = rows.groupBy("core", "whole", "proof").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("silent", "doc_id", "text_key", "anchor", "lo", "hi")).alias("one"))
     cores = alike.groupBy("core").agg(
         F.count(F.lit(1)).alias("kinds"), F.max("n").alias("most"),
         F.max((F.col("n") == 1) & ~F.col("one.silent")).alias("open")).filter("kinds > 1 OR most > 1")
     live = stored(alike.join(cores, "core"), f"{label}-live")
-    twice = live.filter("n > 1").select("core", "whole")
-    repeated = stored(rows.filter("NOT silent").join(twice, ["core", "whole"]).select(
+    twice = live.filter("n > 1").select("core", "whole", "proof")
+    repeated = stored(rows.filter("NOT silent").join(twice, ["core", "whole", "proof"]).select(
         "doc_id", "text_key", (F.col("anchor") - F.col("hi")).alias("start"),
         (F.col("anchor") - F.col("lo") + LENGTH).alias("end")), f"{label}-repeats")
     split = live.filter("kinds > 1 AND open").select("one.*", (F.col("n") > 1).alias("known")).select(
@@ -144,13 +173,14 @@ def split_ranges(ranges: DataFrame, around: DataFrame, width: int) -> DataFrame:
                 low, high = np.maximum(grid, lo[of]), np.minimum(grid + width - 1, hi[of])
                 sizes = part["data"].map(len).to_numpy()
                 anchor = (np.cumsum(sizes) - sizes + part["before"].to_numpy(np.int64))[of]
-                spans = Spans(np.frombuffer(b"".join(part["data"]), np.uint8))
+                data = np.frombuffer(b"".join(part["data"]), np.uint8)
+                spans = Spans(data)
                 last = np.minimum(grid + width - 1, LENGTH - ANCHOR)
                 out = part[["doc_id", "text_key", "anchor"]].iloc[of]
                 yield out.assign(
                     lo=low, hi=high, core=with_range(spans(anchor - grid, anchor - last + LENGTH), grid, last).view(np.int64),
                     whole=with_range(spans(anchor - high, anchor - low + LENGTH), low, high).view(np.int64),
-                    silent=part["silent"].to_numpy()[of])
+                    proof=Proofs(data)(anchor - high, anchor - low + LENGTH), silent=part["silent"].to_numpy()[of])
 
     keys = ["doc_id", "text_key", "anchor"]
     return ranges.join(around, keys).select(*keys, "lo", "hi", "silent", "before", "data").mapInPandas(rows, SUFFIXES)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from farebox.llm import repeated_text
 
 
@@ -38,3 +40,15 @@ def test_removed_bytes_equal_plain_count(spark):
         r = got[i if i else None]
         assert (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) == want, i
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_second_hash_tells_strings_apart_that_the_first_confuses():
+    # Strings of this pattern and its inverse have equal polynomial hashes modulo any power of two up to 2 ** 64.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    data = np.array([97 + b for b in bits] + [98 - b for b in bits], np.uint8)
+    start, end = np.array([0, 2048]), np.array([2048, 4096])
+    first, second = (kind(data)(start, end) for kind in (repeated_text.Spans, repeated_text.Proofs))
+    assert first[0] == first[1] and second[0] != second[1]
+    twice = np.concatenate((data[:500], data[:500]))
+    same = repeated_text.Proofs(twice)(np.array([3, 503]), np.array([403, 903]))
+    assert same[0] == same[1]
