@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions import strict_int
 from farebox.operators import silver
 from farebox.operators.lineage import delay_lineage
 from farebox.plans.lakehouse import Lakehouse
@@ -31,6 +33,12 @@ def silver_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     return silver.clean_stop_times(read_gtfs(spark, folder, "stop_times"))
 
 
+def timed_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw stop times, clock texts and door types included, with the integer sequence of silver."""
+    return read_gtfs(spark, folder, "stop_times").withColumn(
+        "stop_sequence", strict_int(F.col("stop_sequence"), "stop_times.stop_sequence"))
+
+
 def bronze_delay(spark: SparkSession, folder: str,
                  years: Iterable[int] = FULL_YEARS) -> DataFrame:
     """Bronze delay rows of the chosen file per year, from the landed lines."""
@@ -48,6 +56,13 @@ def output_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the session's shared folder and read back, so that nothing before it runs again."""
+    path = output_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_lakehouse(spark: SparkSession, label: str, with_bronze: bool = False) -> Lakehouse:
     """A new lakehouse with its own databases, for one job run.
 
