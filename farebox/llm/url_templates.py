@@ -10,6 +10,8 @@ urls.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from farebox.llm.tables import read_table, small_side, stored
 #: host/path prefix, verdict. A rule covers subdomains; the longest that fits wins.
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block")]
-#: Levels of path segments in a template; what lies deeper is one wildcard.
-DEPTH = 3
 #: A node's segments vary if it has this many, with fewer urls for each than RARE.
 MANY, RARE = 20, 3
 #: Weight of the parent's share in a node's, the z value of a real difference, and the share to reject.
@@ -46,36 +46,47 @@ def rule_for(host: Column, path: Column, rules=None) -> Column:
 
 
 def template(path: Column) -> Column:
-    """The first segments of a path, with those that hold a digit or are long as wildcards."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The segments of a path, with those that hold a digit or are long as wildcards."""
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), "*").otherwise(s))
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
-    """host, template and whether to reject it, for urls with host, template and blocked (null: unlabelled)."""
+    """host, template and whether to reject it, for urls with host, template and blocked (null: unlabelled).
+
+    The tree grows a level a pass, and only below nodes with both blocked and
+    allowed examples, as no other branch can tell them apart any further.
+    """
     leaves = stored(urls.groupBy("host", "template").agg(
         F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"),
         F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")), "url-leaves")
     total = leaves.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
     tree = leaves.select("host", "template", "n", "labelled", "bad", F.array("host").alias("node")).crossJoin(
         F.broadcast(total.select(((F.col("bad") + 1) / (F.col("labelled") + 2)).alias("share"))))  # one row
-    for depth in range(DEPTH + 1):
+    depth, settled = 0, []
+    while True:
         if depth:
-            children = tree.groupBy("node", F.get("template", F.lit(depth - 1)).alias("segment")).agg(F.sum("n").alias("n"))
+            segment = F.get("template", F.lit(depth - 1))
+            children = tree.groupBy("node", segment.alias("segment")).agg(F.sum("n").alias("n"))
             varied = children.groupBy(F.col("node").alias("_node")).agg(
                 ((F.count("segment") >= MANY) & (F.sum("n") < RARE * F.count("segment"))).alias("varied"))
-            segment = F.when(F.col("varied"), "*").otherwise(F.get("template", F.lit(depth - 1)))
-            tree = (tree.join(varied, F.col("node") == F.col("_node")).drop("_node")
-                    .withColumn("node", F.concat("node", F.array(F.coalesce(segment, F.lit(""))))).drop("varied"))
+            child = F.when(segment.isNull(), "").when(F.col("varied"), "*").otherwise(segment)
+            tree = (tree.join(varied, F.col("node") == F.col("_node"))
+                    .withColumn("node", F.concat("node", F.array(child))).drop("_node", "varied"))
         here = tree.groupBy(F.col("node").alias("_node")).agg(F.sum("bad").alias("_bad"), F.sum("labelled").alias("_n"))
         gap = F.abs(F.col("_bad") - F.col("_n") * F.col("share"))
         spread = F.sqrt(F.col("_n") * F.col("share") * (1 - F.col("share")))
         own = (F.col("_bad") + SMOOTHING * F.col("share")) / (F.col("_n") + SMOOTHING)
         # Stored, as every level reads the one before it several times.
-        tree = stored(tree.join(here, F.col("node") == F.col("_node"))
-                      .withColumn("share", F.when(gap > DIFFERENT * spread, own).otherwise(F.col("share")))
-                      .drop("_node", "_bad", "_n"), "url-tree")
-    return tree.select("host", "template", "share", (F.col("share") >= REJECT).alias("rejected"))
+        judged = stored(tree.join(here, F.col("node") == F.col("_node"))
+                        .withColumn("share", F.when(gap > DIFFERENT * spread, own).otherwise(F.col("share")))
+                        .withColumn("mixed", (F.col("_bad") > 0) & (F.col("_bad") < F.col("_n")) & (F.size("template") >= depth))
+                        .drop("_node", "_bad", "_n"), "url-tree")
+        settled.append(judged.where("NOT mixed").select("host", "template", "share"))
+        tree = judged.where("mixed").drop("mixed")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionAll, settled).withColumn("rejected", F.col("share") >= REJECT)
+        depth += 1
 
 
 def filter_urls(pages: DataFrame, rules=None) -> DataFrame:

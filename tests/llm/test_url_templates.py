@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import defaultdict
 
 from farebox.llm import url_templates
 
@@ -43,3 +46,44 @@ def test_a_branch_of_blocked_urls_blocks_its_other_urls(spark):
     verdicts = {r.url: r.verdict for r in rows if r.rule is None}
     assert verdicts == {"http://a.com/shop/0": "block", "http://a.com/shop/1": "block", "http://a.com/shop/2": "block",
                         "http://a.com/other": "allow", "http://c.com/shop/1": "allow"}
+
+
+def plain_shares(leaves, node, depth, share):
+    """Blocked share per template, by descending the tree node by node."""
+    bad, labelled = sum(leaves[t][2] for t in node), sum(leaves[t][1] for t in node)
+    if abs(bad - labelled * share) > url_templates.DIFFERENT * math.sqrt(labelled * share * (1 - share)):
+        share = (bad + url_templates.SMOOTHING * share) / (labelled + url_templates.SMOOTHING)
+    if not 0 < bad < labelled or all(len(t[1]) < depth for t in node):
+        return dict.fromkeys(node, share)
+    segments = {t[1][depth] for t in node if len(t[1]) > depth}
+    varied = len(segments) >= url_templates.MANY and sum(leaves[t][0] for t in node) < url_templates.RARE * len(segments)
+    children = defaultdict(list)
+    for t in node:
+        children["" if len(t[1]) <= depth else "*" if varied else t[1][depth]].append(t)
+    return {t: s for child in children.values() for t, s in plain_shares(leaves, child, depth + 1, share).items()}
+
+
+def test_tree_equals_plain_python_at_any_depth(spark):
+    draw = random.Random(3)
+    rows = []
+    for _ in range(4000):
+        path = [draw.choice("aaaab") for _ in range(draw.randrange(7))]
+        if draw.random() < 0.2:
+            path[1:2] = ["".join(draw.choices("cdefgh", k=6))]
+        blocked = draw.choice([None, path[4:5] == ["a"] or draw.random() < 0.03])
+        rows.append((draw.choice(["x.com", "y.com", ""]), path, blocked))
+    leaves = defaultdict(lambda: [0, 0, 0])
+    for host, path, blocked in rows:
+        leaf = leaves[host, tuple(path)]
+        leaf[0] += 1
+        leaf[1] += blocked is not None
+        leaf[2] += bool(blocked)
+    start = (sum(x[2] for x in leaves.values()) + 1) / (sum(x[1] for x in leaves.values()) + 2)
+    want = {}
+    for host in {t[0] for t in leaves}:
+        want |= plain_shares(leaves, [t for t in leaves if t[0] == host], 0, start)
+    found = url_templates.judge_templates(spark.createDataFrame(rows, "host string, template array<string>, blocked boolean")).collect()
+    assert len(found) == len(want)
+    got = {(r.host, tuple(r.template)): r.share for r in found}
+    assert all(math.isclose(got[t], share) for t, share in want.items())
+    assert {r.rejected for r in found} == {True, False}
