@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import rounded_mean
-from farebox.operators.timetable import trip_spans
 
 DAY = 86_400
 TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
@@ -82,11 +81,7 @@ def disruption_episodes(delay: DataFrame, block_days: int = 30) -> DataFrame:
                     "delay_records", "logged_minutes"))
 
 
-#: Days that a trip can last into (hours go to 99), and sizes of time blocks as powers of two, which cover them all.
-LATER_DAYS, SIZES = 4, 18
-
-
-def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, spans: DataFrame) -> DataFrame:
     """Delay records and minutes per scheduled trip that was on the road then, and on none (NULL).
 
     Of a route's trips running at a record's date and time, the one that set
@@ -96,14 +91,19 @@ def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, stop_time
     A trip's time on the road is cut into a few blocks whose sizes are powers
     of two, and only the best trip of each block is kept. A moment lies in one
     block of each size, so an equality join finds its trip, however many
-    trips the route has.
+    trips the route has. ``spans`` holds the first and last second of each
+    trip; it is read twice, first for the latest end and the longest trip,
+    which bound the days and block sizes to look at.
     """
+    latest, longest = spans.agg(F.coalesce(F.max("ends"), F.lit(0)),
+                                F.coalesce(F.max(F.col("ends") - F.col("starts")), F.lit(0)) + 1).first()
+    later_days, largest = latest // DAY, longest.bit_length() - 1
     moments = placed_records(delay).groupBy("route", F.weekday("report_date").alias("weekday"), "second").agg(
         F.count(F.lit(1)).alias("records"), F.sum("min_delay").alias("minutes"))
     names = xref.where("matched").select(F.col("delay_route").alias("route"), F.col("gtfs_route_id").alias("route_id")).distinct()
     runs = (trips.where(F.col("service_id").isin("WK", "SA", "SU")).select("route_id", "service_id", "trip_id").distinct()
-            .join(names, "route_id").join(trip_spans(stop_times), "trip_id"))
-    sized = runs.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(SIZES)))).withColumns({
+            .join(names, "route_id").join(spans, "trip_id"))
+    sized = runs.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(largest)))).withColumns({
         "first": F.expr("shiftright(starts + shiftleft(1L, size) - 1, size)"), "past": F.expr("shiftright(ends + 1, size)")})
     # Whole blocks from first up to past; those that a larger block covers are left to it.
     best = (sized.where("first < past").withColumn("block", F.explode(F.expr(
@@ -111,9 +111,9 @@ def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, stop_time
         .groupBy("route", "service_id", "size", "block")
         .agg(F.min(F.struct((-F.col("starts")).alias("late"), "trip_id")).alias("trip")))
     service_day = F.pmod(F.col("weekday") - F.col("days"), F.lit(7))
-    lookups = (moments.withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(LATER_DAYS))))
+    lookups = (moments.withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(later_days))))
                .withColumn("service_id", F.when(service_day < 5, "WK").when(service_day == 5, "SA").otherwise("SU"))
-               .withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(SIZES))))
+               .withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(largest))))
                .withColumn("block", F.expr(f"shiftright(second + days * {DAY}L, size)")))
     found = lookups.join(best, ["route", "service_id", "size", "block"], "left").groupBy("route", "weekday", "second").agg(
         F.first("records").alias("records"), F.first("minutes").alias("minutes"),

@@ -37,8 +37,9 @@ def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def delayed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled trips that logged delays hit."""
     delay = stored(disruptions.placed_records(silver_delay(spark, folder)), "placed-delays")
+    spans = stored(timetable.trip_spans(bronze_gtfs(spark, folder, "stop_times")), "trip-spans")
     return disruptions.delayed_trips(delay, reconcile.route_xref(delay, silver_routes(spark, folder)),
-                                     bronze_gtfs(spark, folder, "trips"), bronze_gtfs(spark, folder, "stop_times"))
+                                     bronze_gtfs(spark, folder, "trips"), spans)
 
 
 def incident_trend(spark: SparkSession, folder: str) -> DataFrame:
