@@ -55,13 +55,20 @@ def unknown_stop_ids(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def repeated_rows(table: DataFrame, table_name: str) -> DataFrame:
-    """One row: groups of identical rows (NULL equal to NULL, '' distinct from NULL)."""
-    groups = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.count(F.when(F.col("n") > 1, 1)).cast("bigint").alias("repeated_groups"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("extra_rows"),
-    ).select(F.lit(table_name).alias("table_name"), "*")
+    """One row: groups of identical rows (NULL equal to NULL, '' distinct from NULL).
+
+    Rows are counted by a hash, which takes far less memory than whole rows.
+    Only rows that share their hash with another are then compared in full.
+    """
+    hashed = table.withColumn("_hash", F.xxhash64(*table.columns))
+    hashes = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    shared = hashed.join(hashes.where("n > 1").select("_hash"), "_hash", "left_semi")
+    groups = shared.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+    single = hashes.where("n = 1").agg(F.count(F.lit(1)).alias("distinct_rows"), F.lit(0).cast("bigint").alias("repeated_groups"),
+                                       F.lit(0).cast("bigint").alias("extra_rows"))
+    several = groups.agg(F.count(F.lit(1)), F.count_if(F.col("n") > 1), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))
+    return single.union(several).agg(*[F.sum(c).alias(c) for c in single.columns]).select(
+        F.lit(table_name).alias("table_name"), "*")
 
 
 def short_name_collisions(routes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import golden
 
-from farebox.operators.quality import silver_cast_violations
+from farebox.operators.quality import repeated_rows, silver_cast_violations
 from farebox.sources.tables import GTFS_COLUMNS
 
 
@@ -40,3 +40,14 @@ def test_every_failing_value_is_listed_once_with_its_count(spark):
         ("delay", "vehicle", "2147483648"): 1,
     }
     assert GTFS_COLUMNS["routes"][5] == "route_type"
+
+
+def test_repeated_rows_are_counted_by_hash_and_compared_in_full(spark):
+    # NULLs leave a hash as it is, so the first two rows share theirs.
+    table = spark.createDataFrame([("a", None), (None, "a"), ("b", ""), ("b", ""), ("b", None), ("c", "d")], "x string, y string")
+    found = repeated_rows(table, "t")
+    assert [tuple(r) for r in found.collect()] == [("t", 5, 1, 1)]
+    assert [tuple(r) for r in repeated_rows(table.limit(0), "t").collect()] == [("t", 0, 0, 0)]
+    # Rows whose hash is their own are never grouped by their columns.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "Aggregate [_hash" in plan
