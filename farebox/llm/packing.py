@@ -34,8 +34,9 @@ CLOSING = ".,;:!?#$%&*|"
 PROBES = ("the", "Tokenization", "zxqvkwj", "re", "\u00fcberm\u00fctig", "Ni\u00f1o", "\u00c9t\u00e9", "\u65e5\u672c")
 #: Byte-level vocabularies write bytes that are no printable Latin-1 character as letters from 256 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-#: Pricing rounds of the configuration program.
+#: Pricing rounds of the first plan; each further plan doubles them, while that saves over ``WORTHWHILE`` of the sequences.
 ROUNDS = 4
+WORTHWHILE = 0.001
 
 
 class WordTokenizer:
@@ -139,7 +140,7 @@ def best_fill(lengths: np.ndarray, price: np.ndarray, capacity: int) -> tuple[np
     return value, pick
 
 
-def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = ROUNDS):
+def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int):
     """Configurations and how often to use each, never more pieces than there are.
 
     ``lengths`` ascend. One pricing serves all lengths: for each, the best
@@ -174,7 +175,24 @@ def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
 
     Piece number ``rank`` of a length lies in the run that holds the rank, in
     sequence ``first sequence + rank - first rank``, at the run's offset.
+    Pricing goes on until the sequences are full or more of it hardly saves any.
     """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    rounds = ROUNDS
+    runs, sequences = slots_after(histogram, capacity, rounds)
+    while sequences > fewest:
+        rounds *= 2
+        again, needed = slots_after(histogram, capacity, rounds)
+        saved = sequences - needed
+        if saved > 0:
+            runs, sequences = again, needed
+        if saved <= WORTHWHILE * sequences:
+            break
+    return runs
+
+
+def slots_after(histogram: dict[int, int], capacity: int, rounds: int) -> tuple[np.ndarray, int]:
+    """The runs of ``plan_slots`` after some pricing rounds, and how many sequences they fill."""
     left = dict(histogram)
     done = dict.fromkeys(histogram, 0)
     runs: list[tuple[int, int, int, int, int]] = []
@@ -189,7 +207,7 @@ def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
     lengths = np.array(sorted(histogram))
     if len(lengths):
         counts = np.array([histogram[x] for x in lengths.tolist()], float)
-        for key, times in configurations(lengths, counts, capacity):
+        for key, times in configurations(lengths, counts, capacity, rounds):
             offset = 0
             for item in key:
                 put(int(lengths[item]), times, sequences, offset)
@@ -215,7 +233,7 @@ def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
                 if free and n:
                     open_runs.setdefault(free, []).append((start, n))
                     rooms[free] = True
-    return np.array(runs, np.int64).reshape(-1, 5)
+    return np.array(runs, np.int64).reshape(-1, 5), sequences
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

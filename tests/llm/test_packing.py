@@ -60,3 +60,11 @@ def test_slots_hold_every_piece_once(seed):
         assert own[0, 1] == 0 and own[:, 2].sum() == count
         assert (own[1:, 1] == own[:-1, 1] + own[:-1, 2]).all()
     assert (runs[:, 3] + runs[:, 2]).max() <= -(-int(lengths @ counts) // 4096) * 1.002 + 2
+
+
+def test_pricing_goes_on_while_it_saves_sequences():
+    lengths = np.clip(np.random.default_rng(3).lognormal(7.2, 0.05, 20_000).astype(int), 1, 4096)
+    histogram = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+    runs = packing.plan_slots(histogram)
+    first = packing.slots_after(histogram, packing.CAPACITY, packing.ROUNDS)[1]
+    assert (runs[:, 3] + runs[:, 2]).max() < 0.995 * first
