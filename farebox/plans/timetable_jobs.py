@@ -31,7 +31,9 @@ def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """How long service was disturbed, rather than how often it was logged."""
-    return disruptions.disruption_episodes(silver_delay(spark, folder))
+    # Blocks, reaches and episodes each read the records, so they are cleaned once and stored.
+    placed = disruptions.placed_records(silver_delay(spark, folder)).select("route", "report_date", "time", "min_delay")
+    return disruptions.disruption_episodes(stored(placed, "placed-delays"))
 
 
 def delayed_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,3 +121,8 @@ def test_repair_keeps_only_rows_whose_references_resolve(spark, tmp_path):
     assert {r.trip_id for r in written["stop_times"].collect()} == {"t1", "t4"}
     assert {r.route_id for r in written["routes"].collect()} == {"r1", "r2"}
     assert report.count() == 4
+
+
+def test_episodes_clean_the_delay_lines_once(spark):
+    files = T.disruption_episodes(spark, data_dir("sf0.001")).inputFiles()
+    assert files and not any("delay_lines" in f for f in files)
