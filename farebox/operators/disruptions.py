@@ -7,7 +7,7 @@ are: they are first summed per moment, and long ranges are cut into blocks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,45 +81,75 @@ def disruption_episodes(delay: DataFrame, block_days: int = 30) -> DataFrame:
                     "delay_records", "logged_minutes"))
 
 
-def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, spans: DataFrame) -> DataFrame:
+def latest_trips(runs: DataFrame) -> DataFrame:
+    """``route, service_id, at, trip``: which trip on the road set out last, from second ``at`` on.
+
+    There is a row for every second at which the answer may change: when a
+    trip sets out, after one ends, and at each midnight on the way. ``trip``
+    holds the trip's negated start (``late``) and its id; it is NULL if no trip
+    runs then. Of trips that set out together, the least id is taken.
+
+    Time on the road is cut into a few blocks whose sizes are powers of two,
+    and only the best trip of each block is kept. A second lies in one block of
+    each size, so an equality join finds its trip, however many trips the
+    route has.
+    """
+    longest = runs.agg(F.coalesce(F.max(F.col("ends") - F.col("starts")), F.lit(0)) + 1).first()[0]
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1)))
+    trip = F.struct((-F.col("starts")).alias("late"), "trip_id").alias("trip")
+    sized = runs.withColumn("size", sizes).withColumns({
+        "first": F.expr("shiftright(starts + shiftleft(1L, size) - 1, size)"), "past": F.expr("shiftright(ends + 1, size)")})
+    # Whole blocks from first up to past; those that a larger block covers are left to it.
+    best = (sized.where("first < past").withColumn("block", F.explode(F.expr(
+        "filter(array(if(first % 2 = 1, first, null), if(past % 2 = 1, past - 1, null)), b -> b IS NOT NULL)")))
+        .groupBy("route", "service_id", "size", "block").agg(F.min(trip).alias("trip")))
+    ended = runs.select("route", "service_id", F.explode(F.expr(
+        f"transform(sequence(starts div {DAY}, ends div {DAY}), d -> if(d = starts div {DAY}, ends + 1, d * {DAY}))")).alias("at")).distinct()
+    found = (ended.withColumn("size", sizes).withColumn("block", F.expr("shiftright(at, size)"))
+             .join(best, ["route", "service_id", "size", "block"], "left").select("route", "service_id", "at", "trip"))
+    started = runs.select("route", "service_id", F.col("starts").alias("at"), trip)
+    return found.unionByName(started).groupBy("route", "service_id", "at").agg(F.min("trip").alias("trip"))
+
+
+def delayed_trips(delay: DataFrame, xref: DataFrame, trips: DataFrame, spans: DataFrame,
+                  stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Delay records and minutes per scheduled trip that was on the road then, and on none (NULL).
 
     Of a route's trips running at a record's date and time, the one that set
     out last is taken, then the least trip id. Services run as their ids say:
     'WK' on weekdays, 'SA' and 'SU' on weekend days.
 
-    A trip's time on the road is cut into a few blocks whose sizes are powers
-    of two, and only the best trip of each block is kept. A moment lies in one
-    block of each size, so an equality join finds its trip, however many
-    trips the route has. ``spans`` holds the first and last second of each
-    trip; it is read twice, first for the latest end and the longest trip,
-    which bound the days and block sizes to look at.
+    Records are summed per route, weekday and second, and then lined up with
+    the changes of ``latest_trips``, so they are moved once and never
+    multiplied. A route orders no more rows than its week has seconds.
+    ``spans`` holds the first and last second of each trip. ``stored`` writes a
+    table to shared storage and reads it back.
     """
-    latest, longest = spans.agg(F.coalesce(F.max("ends"), F.lit(0)),
-                                F.coalesce(F.max(F.col("ends") - F.col("starts")), F.lit(0)) + 1).first()
-    later_days, largest = latest // DAY, longest.bit_length() - 1
     moments = placed_records(delay).groupBy("route", F.weekday("report_date").alias("weekday"), "second").agg(
         F.count(F.lit(1)).alias("records"), F.sum("min_delay").alias("minutes"))
     names = xref.where("matched").select(F.col("delay_route").alias("route"), F.col("gtfs_route_id").alias("route_id")).distinct()
-    runs = (trips.where(F.col("service_id").isin("WK", "SA", "SU")).select("route_id", "service_id", "trip_id").distinct()
-            .join(names, "route_id").join(spans, "trip_id"))
-    sized = runs.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(largest)))).withColumns({
-        "first": F.expr("shiftright(starts + shiftleft(1L, size) - 1, size)"), "past": F.expr("shiftright(ends + 1, size)")})
-    # Whole blocks from first up to past; those that a larger block covers are left to it.
-    best = (sized.where("first < past").withColumn("block", F.explode(F.expr(
-        "filter(array(if(first % 2 = 1, first, null), if(past % 2 = 1, past - 1, null)), b -> b IS NOT NULL)")))
-        .groupBy("route", "service_id", "size", "block")
-        .agg(F.min(F.struct((-F.col("starts")).alias("late"), "trip_id")).alias("trip")))
-    service_day = F.pmod(F.col("weekday") - F.col("days"), F.lit(7))
-    lookups = (moments.withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(later_days))))
-               .withColumn("service_id", F.when(service_day < 5, "WK").when(service_day == 5, "SA").otherwise("SU"))
-               .withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(largest))))
-               .withColumn("block", F.expr(f"shiftright(second + days * {DAY}L, size)")))
-    found = lookups.join(best, ["route", "service_id", "size", "block"], "left").groupBy("route", "weekday", "second").agg(
-        F.first("records").alias("records"), F.first("minutes").alias("minutes"),
-        F.min(F.when(F.col("trip").isNotNull(), F.struct(
-            (F.col("trip.late") + F.col("days") * DAY).alias("late"), "trip.trip_id"))).alias("trip"))
-    return found.groupBy("trip.trip_id").agg(F.sum("records").alias("delay_records"), F.sum("minutes").alias("total_delay_minutes"))
+    runs = stored(trips.where(F.col("service_id").isin("WK", "SA", "SU")).select("route_id", "service_id", "trip_id").distinct()
+                  .join(names, "route_id").join(spans, "trip_id").select("route", "service_id", "trip_id", "starts", "ends"), "route-runs")
+    # A trip may still run on days after that of its service.
+    later_days = runs.agg(F.coalesce(F.max("ends"), F.lit(0))).first()[0] // DAY
+    changes = latest_trips(runs).select("route", F.expr(f"at % {DAY}").alias("second"), F.expr(f"at div {DAY}").alias("days"),
+                                        "service_id", F.struct("trip").alias("now"))
+    so_far = Window.partitionBy("route").orderBy("second")
+
+    def running(service: str, days: int) -> Column:
+        change = F.when((F.col("service_id") == service) & (F.col("days") == days), F.col("now"))
+        return F.last(change, True).over(so_far)["trip"]
+
+    lined_up = moments.unionByName(changes, allowMissingColumns=True).select(
+        "weekday", "records", "minutes",
+        *[running(s, d).alias(f"{s}{d}") for s in ("WK", "SA", "SU") for d in range(later_days + 1)]).where("weekday IS NOT NULL")
+    candidates = []
+    for days in range(later_days + 1):
+        service_day = F.pmod(F.col("weekday") - days, F.lit(7))
+        trip = F.when(service_day < 5, F.col(f"WK{days}")).when(service_day == 5, F.col(f"SA{days}")).otherwise(F.col(f"SU{days}"))
+        candidates.append(F.when(trip.isNotNull(), F.struct((trip["late"] + days * DAY).alias("late"), trip["trip_id"].alias("trip_id"))))
+    return lined_up.groupBy(F.array_min(F.array(*candidates))["trip_id"].alias("trip_id")).agg(
+        F.sum("records").alias("delay_records"), F.sum("minutes").alias("total_delay_minutes"))
 
 
 def incident_trend(delay: DataFrame, labels: Mapping[str, str] = INCIDENT_LABELS) -> DataFrame:

@@ -38,10 +38,11 @@ def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def delayed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled trips that logged delays hit."""
-    delay = stored(disruptions.placed_records(silver_delay(spark, folder)), "placed-delays")
-    spans = stored(timetable.trip_spans(bronze_gtfs(spark, folder, "stop_times")), "trip-spans")
-    return disruptions.delayed_trips(delay, reconcile.route_xref(delay, silver_routes(spark, folder)),
-                                     bronze_gtfs(spark, folder, "trips"), spans)
+    # The cross-reference and the sums both read the records, so they are cleaned once and stored.
+    placed = disruptions.placed_records(silver_delay(spark, folder)).select("route", "report_date", "time", "min_delay")
+    delay = stored(placed, "placed-delays")
+    return disruptions.delayed_trips(delay, reconcile.route_xref(delay, silver_routes(spark, folder)), bronze_gtfs(spark, folder, "trips"),
+                                     timetable.trip_spans(bronze_gtfs(spark, folder, "stop_times")), stored)
 
 
 def incident_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import golden
 import pytest
@@ -126,3 +127,42 @@ def test_repair_keeps_only_rows_whose_references_resolve(spark, tmp_path):
 def test_episodes_clean_the_delay_lines_once(spark):
     files = T.disruption_episodes(spark, data_dir("sf0.001")).inputFiles()
     assert files and not any("delay_lines" in f for f in files)
+
+
+def trip_on_the_road(runs, weekday, second):
+    """The trip that set out last of those running at a second of a weekday, by trying each."""
+    days = {"WK": range(5), "SA": [5], "SU": [6]}
+    found = [(-(starts - 86400 * later), trip) for service, trip, starts, ends in runs for later in range(5)
+             if (weekday - later) % 7 in days.get(service, ()) and starts <= second + 86400 * later <= ends]
+    return min(found)[1] if found else None
+
+
+def delayed(spark, runs, moments):
+    """``delayed_trips`` of route 7 with the given runs, for one record at each weekday and second."""
+    trips = spark.createDataFrame([("r", service, trip) for service, trip, _, _ in runs], "route_id string, service_id string, trip_id string")
+    spans = spark.createDataFrame([run[1:] for run in runs], "trip_id string, starts long, ends long")
+    xref = spark.createDataFrame([("7", "r", True)], "delay_route string, gtfs_route_id string, matched boolean")
+    # 1 January 2024 was a Monday.
+    rows = [("7", f"2024-01-{1 + day:02}", f"{s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}", 2) for day, s in moments]
+    delay = spark.createDataFrame(rows, "route string, report_date string, time string, min_delay int").selectExpr(
+        "route", "CAST(report_date AS DATE) AS report_date", "time", "min_delay")
+    return disruptions.delayed_trips(delay, xref, trips, spans, stored)
+
+
+def test_delays_go_to_the_trip_that_set_out_last_on_any_day(spark):
+    # Made up for the test: long and short trips, equal starts, and trips that run past one or more midnights.
+    chance = random.Random(5)
+    runs = [(service, f"{service}{n}", start, start + chance.choice([0, 59, 1800, 7000]))
+            for n in range(9) for service in ("WK", "SA", "SU", "HOL") for start in [chance.randrange(0, 100_000, 600)]]
+    runs += [("WK", "b", 3600, 3700), ("WK", "a", 3600, 3650), ("SU", "c", 86_000, 86_399), ("SA", "d", 0, 200_000), ("WK", "e", 80_000, 90_000)]
+    edges = {(s + step) % 86400 for _, _, starts, ends in runs for s, step in ((starts, -1), (starts, 0), (ends, 0), (ends, 1))}
+    moments = [(day, second) for day in range(7) for second in sorted({0, 86_399, *edges})]
+    want = Counter(trip_on_the_road(runs, *moment) for moment in moments)
+    got = {r.trip_id: (r.delay_records, r.total_delay_minutes) for r in delayed(spark, runs, moments).collect()}
+    assert None in want and got == {trip: (n, 2 * n) for trip, n in want.items()}
+
+
+def test_finding_delayed_trips_never_multiplies_the_records(spark):
+    plan = delayed(spark, [("WK", "a", 0, 9000)], [(0, 60)])._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    below = [after for line, after in zip(plan, plan[1:]) if "Generate explode" in line]
+    assert below and not any("records" in line for line in below)
